@@ -71,7 +71,7 @@ def tip_activity_by_business(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _checkin_pieces(checkin: DataFrame) -> DataFrame:
-    return checkin.select("business_id", F.explode(F.transform(F.split("date", ",", -1), F.trim)).alias("token"))
+    return checkin.select("business_id", F.explode(F.transform(F.split("date", ",", -1), lambda piece: F.trim(piece))).alias("token"))
 
 
 def checkin_token_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
