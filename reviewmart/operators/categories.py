@@ -90,12 +90,12 @@ def most_frequent_category(business: DataFrame, counts: DataFrame, width: int =
     rows = business.select(
         "business_id",
         F.posexplode_outer(category_pieces(F.col("categories"), width)).alias("pos", "category"),
-    ).where(F.col("category").isNull() | (F.col("category") != ""))
+    )
     scored = rows.join(counts, "category", "left")
     best = scored.groupBy("business_id").agg(
         F.min(
             F.when(
-                F.col("category").isNotNull(),
+                F.col("category").isNotNull() & (F.col("category") != ""),
                 F.struct((-F.col("count")).alias("neg"), F.col("pos"), F.col("category")),
             )
         ).alias("best")
