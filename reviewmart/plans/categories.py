@@ -119,7 +119,7 @@ def attribute_value_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return entries.groupBy("attribute", "value").agg(F.count(F.lit(1)).alias("businesses"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 
 _TOKENS_CTE = """
 WITH tokens AS (

@@ -68,7 +68,7 @@ def friend_edge_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     return self_link.unionByName(repeated).unionByName(unknown_user).unionByName(unknown_friend)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 
 _LINKS_CTE = """
 WITH links AS (

@@ -212,7 +212,7 @@ def tip_csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_csv(spark, path, schemas.TIP)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 
 LOAD_WAREHOUSE_SQL = """
 SELECT 'faits' AS table_name, count(*) AS rows_written FROM review

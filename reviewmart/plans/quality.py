@@ -109,7 +109,7 @@ def business_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 
 TARGET_CONTRACT_CHECK_SQL = """
 WITH w AS (

@@ -260,7 +260,7 @@ def approx_most_reviewed_businesses(spark: SparkSession, source_dir: str) -> Dat
     return heavy_hitters(_reviews(spark, source_dir).select("business_id"), "business_id")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 
 # The latest version of each review: latest date first (NULL last), then the
 # other fact columns, the same preference the Spark reduction applies.

@@ -91,7 +91,7 @@ def checkin_weekday_hour_profile(spark: SparkSession, source_dir: str) -> DataFr
     ).agg(F.count(F.lit(1)).alias("checkins"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 
 _TIP_CONFORM_SELECT = """
 SELECT business_id, user_id, text,

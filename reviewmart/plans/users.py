@@ -101,7 +101,7 @@ def user_activity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 
 ELITE_YEAR_CONFORM_SQL = """
 SELECT DISTINCT user_id, CAST(trim(year, ' ') AS INTEGER) AS year FROM elite_year

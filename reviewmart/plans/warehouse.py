@@ -268,7 +268,7 @@ def review_distinct_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source(spark, source_dir, "review").distinct()
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 
 FACT_REVIEWS_SQL = """
 SELECT business_id, user_id, review_id, CAST(date AS DATE) AS date, stars,

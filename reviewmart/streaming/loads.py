@@ -160,7 +160,7 @@ def streaming_tip_hourly_counts(spark: SparkSession, source_dir: str) -> DataFra
     return current_counts(spark, f"{base}/counts", ["business_id", "window_start"], "tips")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 
 REVIEW_FACT_STREAM_LOAD_SQL = """
 SELECT business_id, user_id, review_id, CAST(date AS DATE) AS date, stars,

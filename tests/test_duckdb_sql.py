@@ -1,4 +1,4 @@
-"""Each job equals its reference SQL, run by DuckDB over the same Parquet files."""
+"""Each job equals its DuckDB SQL of the same result, run by DuckDB over the same Parquet files."""
 
 import os
 
@@ -62,7 +62,7 @@ SCALES = ["sf0.001", "odd"]
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, scale, name):
+def test_matches_duckdb_sql(spark, data_root, scale, name):
     source_dir = os.path.join(data_root, scale)
     job, sql = CASES[name]
     assert_same(job(spark, source_dir), duck(source_dir), sql)

@@ -1,4 +1,4 @@
-"""Operators without reference SQL, checked against brute-force answers,
+"""Operators without DuckDB SQL of the same result, checked against brute-force answers,
 exact counts or held-out accuracy on small inputs."""
 
 import os
