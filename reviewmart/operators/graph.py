@@ -159,7 +159,7 @@ def pagerank(
     src: str = "user_id",
     dst: str = "friend_id",
     damping: float = 0.85,
-    tol: float = 1e-10,
+    tol: float = 1e-9,
     max_iter: int = 200,
 ) -> DataFrame:
     """Stationary PageRank of the directed graph of distinct, non-self edges.
@@ -168,27 +168,40 @@ def pagerank(
     ranks sum to 1. Each iteration is one join of ranks with out-edges and one
     aggregation by target; the iteration stops when the L1 change falls below
     ``tol``. Ranks are checkpointed every few iterations to cut lineage."""
+    spark = edges.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     nodes = edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node"))).distinct()
-    links = edges.where(F.col(src) != F.col(dst)).select(F.col(src).alias("s"), F.col(dst).alias("d")).distinct()
+    # Out-edges are hash-partitioned by source once and checkpointed with that
+    # layout, so each iteration shuffles only the node-sized rank table.
+    links = (
+        edges.where(F.col(src) != F.col(dst))
+        .select(F.col(src).alias("s"), F.col(dst).alias("d"))
+        .distinct()
+        .repartition(parts, "s")
+        .checkpoint()
+    )
     outdeg = links.groupBy("s").agg(F.count(F.lit(1)).alias("out"))
     nodes = nodes.join(outdeg, nodes["node"] == outdeg["s"], "left").select(
         "node", F.coalesce("out", F.lit(0)).alias("out")
     ).checkpoint()
-    links = links.checkpoint()
     n = nodes.count()
     ranks = nodes.select("node", "out", F.lit(1.0 / n).alias("rank"))
-    for i in range(max_iter):
-        dangling = ranks.where(F.col("out") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-        share = links.join(
-            ranks.where(F.col("out") > 0).select(F.col("node").alias("s"), (F.col("rank") / F.col("out")).alias("c")),
-            "s",
-        ).groupBy("d").agg(F.sum("c").alias("inflow"))
+    dangling = (nodes.where(F.col("out") == 0).count()) / n
+    for _ in range(max_iter):
+        sending = ranks.where(F.col("out") > 0).select(
+            F.col("node").alias("s"), (F.col("rank") / F.col("out")).alias("c")
+        ).repartition(parts, "s")
+        share = links.join(sending, "s").groupBy("d").agg(F.sum("c").alias("inflow"))
         base = (1.0 - damping) / n + damping * dangling / n
         new = ranks.join(share, ranks["node"] == share["d"], "left").select(
             "node", "out", (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
             F.col("rank").alias("prev"),
         ).checkpoint()
-        delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("prev")))).first()[0]
+        # One pass gives the change and the next iteration's dangling mass.
+        delta, dangling = new.agg(
+            F.sum(F.abs(F.col("rank") - F.col("prev"))),
+            F.coalesce(F.sum(F.when(F.col("out") == 0, F.col("rank"))), F.lit(0.0)),
+        ).first()
         ranks = new.select("node", "out", "rank")
         if delta < tol:
             break
