@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewmart.operators.topk import positions_within_groups, top_k_per_group
+
 
 def undirected_edges(edges: DataFrame, src: str = "user_id", dst: str = "friend_id") -> DataFrame:
     """Distinct unordered links (a < b, binary order) without self-links."""
@@ -206,3 +208,85 @@ def pagerank(
         if delta < tol:
             break
     return ranks.select(F.col("node").alias("user_id"), "rank")
+
+
+def friend_suggestions(links: DataFrame, k: int = 5, hub_degree: int = 256) -> DataFrame:
+    """For each user, the ``k`` not-yet-linked users sharing the most linked
+    users with them (ties to the smaller id), with the number shared.
+
+    The count of shared neighbours of u and v splits into light ones (degree
+    at most ``hub_degree``) and hubs. Light neighbours list their pairs of
+    neighbours directly: at most ``hub_degree ** 2`` pairs each. Hubs never
+    list pairs. Instead each user's hub set is kept as a small sorted array
+    (a graph with m links has fewer than 2m / hub_degree hubs), and users are
+    grouped into classes by hub set:
+
+    - a candidate reached through a light neighbour adds the size of the
+      intersection of the two hub sets to its light count;
+    - a candidate reached only through hubs scores the size of the
+      intersection of u's hub set with its class's hub set. From each class u
+      needs only the first ``k`` + (members u must skip) ids, and class
+      positions come from a distributed ranking, so no class is gathered in
+      one task.
+
+    The result is exact."""
+    adj = both_directions(links).select(F.col("node").alias("u"), F.col("nbr").alias("w"))
+    deg = adj.groupBy("u").agg(F.count(F.lit(1)).alias("degree"))
+    hubs = deg.where(F.col("degree") > hub_degree).select(F.col("u").alias("w"))
+
+    # Light wedges u - w - v with w of bounded degree.
+    light_adj = adj.join(hubs, "w", "left_anti")
+    wedges = light_adj.join(light_adj.select(F.col("u").alias("v"), "w"), "w").where(F.col("u") != F.col("v"))
+    light = wedges.groupBy("u", "v").agg(F.count(F.lit(1)).alias("light"))
+    linked = adj.select("u", F.col("w").alias("v"))
+    light = light.join(linked, ["u", "v"], "left_anti")
+
+    # Each user's hubs as a sorted array (bounded by the number of hubs).
+    hub_sets = adj.join(hubs, "w").groupBy("u").agg(F.array_sort(F.collect_list("w")).alias("hubs"))
+
+    # Candidates reached through a light neighbour: exact total score.
+    scored_light = (
+        light.join(hub_sets, "u", "left")
+        .join(hub_sets.select(F.col("u").alias("v"), F.col("hubs").alias("v_hubs")), "v", "left")
+        .select(
+            "u", "v",
+            (F.col("light") + F.coalesce(F.size(F.array_intersect("hubs", "v_hubs")), F.lit(0))).alias("mutual"),
+        )
+    )
+
+    # Candidates reached only through hubs, by hub-set class.
+    classes = hub_sets.select(F.col("u").alias("v"), F.col("hubs").alias("sig"))
+    members = positions_within_groups(classes.withColumn("sig_key", F.array_join("sig", "\u0001")), "sig_key", "v")
+    class_hubs = classes.select("sig").distinct().withColumn("sig_key", F.array_join("sig", "\u0001"))
+    hub_in_class = class_hubs.select("sig_key", "sig", F.explode("sig").alias("h"))
+    user_hub = hub_sets.select("u", "hubs", F.explode("hubs").alias("h"))
+    reach = user_hub.join(hub_in_class, "h").select("u", "hubs", "sig_key", "sig").distinct()
+    # Members of a class that u must skip: itself, its neighbours and the
+    # candidates already scored through light neighbours.
+    skip = (
+        linked.unionByName(hub_sets.select("u", F.col("u").alias("v")))
+        .unionByName(light.select("u", "v"))
+        .distinct()
+    )
+    skipped = (
+        skip.join(members.select("v", "sig_key"), "v")
+        .groupBy("u", "sig_key")
+        .agg(F.count(F.lit(1)).alias("skipped"))
+    )
+    wanted = reach.join(skipped, ["u", "sig_key"], "left").select(
+        "u", "sig_key",
+        F.size(F.array_intersect("hubs", "sig")).alias("mutual"),
+        F.explode(F.sequence(F.lit(1), F.lit(k) + F.coalesce("skipped", F.lit(0)))).alias("position"),
+    )
+    picked = wanted.withColumn("position", F.col("position").cast("long")).join(
+        members.select("sig_key", "position", "v"), ["sig_key", "position"]
+    )
+    scored_hubs = picked.join(skip, ["u", "v"], "left_anti").select("u", "v", F.col("mutual").cast("long"))
+
+    candidates = scored_light.unionByName(scored_hubs)
+    ranked = top_k_per_group(
+        candidates, ["u"], [F.col("mutual").desc(), F.col("v").asc()], k, ["v"]
+    )
+    return ranked.select(
+        F.col("u").alias("user_id"), "rank", F.col("v").alias("suggested_id"), F.col("mutual").cast("long")
+    )

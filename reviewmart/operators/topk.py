@@ -34,3 +34,26 @@ def top_k_per_group(
     return survivors.withColumn(rank_col, F.row_number().over(final).cast("int")).where(
         F.col(rank_col) <= k
     )
+
+
+def positions_within_groups(df: DataFrame, group_col: str, order_col: str, position_col: str = "position") -> DataFrame:
+    """1-based position of each row inside its group under ``order_col``
+    (which must be unique within a group), without sending a group to one task.
+
+    Rows are range-partitioned by (group, order), so a large group spans
+    several partitions. Each row gets its position inside its (partition,
+    group) slice; each slice's offset is the running count of the slices of the
+    same group in earlier partitions, computed on a table with one row per
+    slice."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, group_col, order_col).withColumn("_part", F.spark_partition_id())
+    local = Window.partitionBy("_part", group_col).orderBy(order_col)
+    with_local = ranged.withColumn("_local", F.row_number().over(local))
+    slices = with_local.groupBy("_part", group_col).agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(group_col).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0))).select(
+        "_part", group_col, "_offset"
+    )
+    return with_local.join(offsets, ["_part", group_col]).select(
+        *df.columns, (F.col("_local") + F.col("_offset")).cast("long").alias(position_col)
+    )

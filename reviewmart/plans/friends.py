@@ -39,6 +39,11 @@ def friend_triangle_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return graph.triangle_counts(graph.undirected_edges(_edges(spark, source_dir)))
 
 
+def friend_suggestions(spark: SparkSession, source_dir: str, k: int = 5, hub_degree: int = 256) -> DataFrame:
+    """Up to ``k`` suggested new friends per user, by shared friends."""
+    return graph.friend_suggestions(graph.undirected_edges(_edges(spark, source_dir)), k, hub_degree)
+
+
 def friend_edge_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Self-links, repeated rows and links to unknown users or friends.
 
@@ -103,6 +108,19 @@ SELECT d.node AS user_id, CAST(count(m.node) AS BIGINT) AS triangles
 FROM deg d LEFT JOIN members m ON d.node = m.node GROUP BY d.node
 """
 
+FRIEND_SUGGESTIONS_SQL = _LINKS_CTE + """
+, mutual AS (
+  SELECT x.node AS u, y.node AS v, count(*) AS mutual
+  FROM directed x JOIN directed y ON x.nbr = y.nbr AND x.node <> y.node
+  WHERE NOT EXISTS (SELECT 1 FROM directed z WHERE z.node = x.node AND z.nbr = y.node)
+  GROUP BY 1, 2
+), ranked AS (
+  SELECT u, v, mutual, CAST(row_number() OVER (PARTITION BY u ORDER BY mutual DESC, v) AS INTEGER) AS rank
+  FROM mutual
+)
+SELECT u AS user_id, rank, v AS suggested_id, mutual FROM ranked WHERE rank <= 5
+"""
+
 FRIEND_COMPONENTS_SQL = """
 WITH RECURSIVE edges AS (
   SELECT user_id AS x, friend_id AS y FROM friend_edge

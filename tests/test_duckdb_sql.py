@@ -47,6 +47,7 @@ CASES = {
     "reciprocal_friendships": (friends.reciprocal_friendships, friends.RECIPROCAL_FRIENDSHIPS_SQL),
     "friend_degree_distribution": (friends.friend_degree_distribution, friends.FRIEND_DEGREE_DISTRIBUTION_SQL),
     "friend_components": (friends.friend_components, friends.FRIEND_COMPONENTS_SQL),
+    "friend_suggestions": (friends.friend_suggestions, friends.FRIEND_SUGGESTIONS_SQL),
     "friend_triangle_counts": (friends.friend_triangle_counts, friends.FRIEND_TRIANGLE_COUNTS_SQL),
     "friend_edge_anomalies": (friends.friend_edge_anomalies, friends.FRIEND_EDGE_ANOMALIES_SQL),
     "tip_conform": (tips.tip_conform, tips.TIP_CONFORM_SQL),
@@ -66,3 +67,10 @@ def test_matches_duckdb_sql(spark, data_root, scale, name):
     source_dir = os.path.join(data_root, scale)
     job, sql = CASES[name]
     assert_same(job(spark, source_dir), duck(source_dir), sql)
+
+
+@pytest.mark.parametrize("hub_degree", [1, 3])
+def test_suggestions_exact_when_most_users_are_hubs(spark, data_root, hub_degree):
+    source_dir = os.path.join(data_root, "odd")
+    got = friends.friend_suggestions(spark, source_dir, hub_degree=hub_degree)
+    assert_same(got, duck(source_dir), friends.FRIEND_SUGGESTIONS_SQL)
