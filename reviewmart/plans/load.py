@@ -95,6 +95,7 @@ def load_warehouse_tables(
     load_id: str = "warehouse",
     resume: bool = False,
     batch_size: int = 1000,
+    max_connections: int = 32,
 ) -> DataFrame:
     """Build the seven tables from the sources in ``source_dir`` and replace
     them in the target at ``url``; return rows written per table.
@@ -105,7 +106,8 @@ def load_warehouse_tables(
     run never keeps its partial rows. Without ``resume`` the progress is reset
     and every table is rewritten. The review columns shared by the fact and
     date tables are read once and kept in memory (spilling to disk) for the
-    duration of the load."""
+    duration of the load. At most ``max_connections`` tasks insert into the
+    target at once."""
     sources = read_sources(spark, source_dir, "review", "business", "reviewer", "friend_edge", "elite_year")
     shared_reviews = sources["review"].select(*_FACT_SOURCE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     sources["review"] = shared_reviews
@@ -126,6 +128,7 @@ def load_warehouse_tables(
             write_table(
                 tables[name], url, name, mode="overwrite", batch_size=batch_size,
                 create_column_types=business_types if name == "business" else None,
+                num_partitions=max_connections,
             )
             _mark_finished(spark, url, load_id, name)
     finally:
@@ -205,6 +208,15 @@ def checkin_json_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_json(spark, path, schemas.CHECKIN)
 
 
+def tip_csv_inferred(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Read a tip CSV export with a header and inferred column types, keeping
+    business_id, date and user_id. Inference costs one extra pass over the
+    file; declared schemas avoid it in regular loads."""
+    path = fresh_dir(spark, "tip-csv-inferred")
+    write_csv(read_source(spark, source_dir, "tip"), path)
+    return read_csv(spark, path, infer=True).select("business_id", "date", "user_id")
+
+
 def tip_csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write tips as CSV with a header and read them back as text."""
     path = fresh_dir(spark, "tip-csv")
@@ -271,3 +283,5 @@ CHECKIN_REPORT_FROM_STORED_SQL = BUSINESS_CHECKIN_TABLE_SQL
 CHECKIN_JSON_ROUNDTRIP_SQL = "SELECT business_id, date FROM checkin"
 
 TIP_CSV_ROUNDTRIP_SQL = "SELECT business_id, user_id, text, date, compliment_count FROM tip"
+
+TIP_CSV_INFERRED_SQL = "SELECT business_id, date, user_id FROM tip"

@@ -34,9 +34,30 @@ def read_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_t
     return reader.parquet(source_dir.rstrip("/"))
 
 
-def run_available(writer: DataStreamWriter) -> None:
-    """Process everything available now, in as many micro-batches as needed, then stop."""
-    query = writer.trigger(availableNow=True).start()
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def run_available(writer: DataStreamWriter, spark: SparkSession | None = None) -> None:
+    """Process everything available now, in as many micro-batches as needed, then stop.
+
+    When ``spark`` is given (stateful queries) and the session names no state
+    store provider, the query starts on the RocksDB provider, which keeps
+    state on local disk with changelogs in the checkpoint instead of in
+    executor memory. The provider is recorded in the checkpoint, so restarts
+    keep it; the session setting is restored right after the start."""
+    previous = spark.conf.get(_STATE_PROVIDER, None) if spark is not None else None
+    use_rocksdb = spark is not None and previous is None
+    if use_rocksdb:
+        spark.conf.set(_STATE_PROVIDER, _ROCKSDB_PROVIDER)
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        if use_rocksdb:
+            if previous is None:
+                spark.conf.unset(_STATE_PROVIDER)
+            else:
+                spark.conf.set(_STATE_PROVIDER, previous)
     query.awaitTermination()
 
 
@@ -100,7 +121,7 @@ def streaming_daily_review_counts(spark: SparkSession, source_dir: str) -> DataF
         .agg(F.count(F.lit(1)).alias("reviews"))
     )
     for _ in range(2):
-        run_available(update_change_table(counts, f"{base}/counts", f"{base}/_checkpoint"))
+        run_available(update_change_table(counts, f"{base}/counts", f"{base}/_checkpoint"), spark)
     return current_counts(spark, f"{base}/counts", ["business_id", "day"], "reviews")
 
 
@@ -121,7 +142,7 @@ def streaming_review_counts_watermarked(
     counts = events.groupBy("business_id", F.window("event_time", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("reviews")
     ).select("business_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "reviews")
-    run_available(append_to_table(counts, f"{base}/counts", f"{base}/_checkpoint"))
+    run_available(append_to_table(counts, f"{base}/counts", f"{base}/_checkpoint"), spark)
     return spark.read.parquet(f"{base}/counts")
 
 
@@ -135,7 +156,7 @@ def streaming_review_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
         .dropDuplicates(["review_id"])
     )
     for _ in range(2):
-        run_available(append_to_table(first, f"{base}/reviews", f"{base}/_checkpoint"))
+        run_available(append_to_table(first, f"{base}/reviews", f"{base}/_checkpoint"), spark)
     return spark.read.parquet(f"{base}/reviews")
 
 
@@ -156,7 +177,7 @@ def streaming_tip_hourly_counts(spark: SparkSession, source_dir: str) -> DataFra
         F.count(F.lit(1)).alias("tips")
     ).select("business_id", F.col("w.start").alias("window_start"), "tips")
     for _ in range(2):
-        run_available(update_change_table(counts, f"{base}/counts", f"{base}/_checkpoint"))
+        run_available(update_change_table(counts, f"{base}/counts", f"{base}/_checkpoint"), spark)
     return current_counts(spark, f"{base}/counts", ["business_id", "window_start"], "tips")
 
 
