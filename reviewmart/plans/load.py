@@ -283,5 +283,3 @@ CHECKIN_REPORT_FROM_STORED_SQL = BUSINESS_CHECKIN_TABLE_SQL
 CHECKIN_JSON_ROUNDTRIP_SQL = "SELECT business_id, date FROM checkin"
 
 TIP_CSV_ROUNDTRIP_SQL = "SELECT business_id, user_id, text, date, compliment_count FROM tip"
-
-TIP_CSV_INFERRED_SQL = "SELECT business_id, date, user_id FROM tip"

@@ -54,3 +54,17 @@ def test_csv_keeps_quotes_newlines_spaces_and_nulls(spark):
     write_csv(df, path)
     back = read_csv(spark, path, df.schema)
     assert _rows(back) == Counter(rows)
+
+
+def test_inferred_tip_csv_keeps_rows(spark, data_root):
+    source = os.path.join(data_root, "sf0.01")
+    got = load.tip_csv_inferred(spark, source)
+    assert got.columns == ["business_id", "date", "user_id"]
+    as_text = got.select(
+        "business_id",
+        F.date_format("date", "yyyy-MM-dd HH:mm:ss").alias("date")
+        if dict(got.dtypes)["date"].startswith("timestamp") else F.col("date"),
+        "user_id",
+    )
+    want = read_source(spark, source, "tip").select("business_id", "date", "user_id")
+    assert _rows(as_text) == _rows(want)
