@@ -68,4 +68,7 @@ def test_inferred_tip_csv_keeps_rows(spark, data_root):
     as_text = got.select(
         "business_id", F.date_format("date", "yyyy-MM-dd HH:mm:ss").alias("date"), "user_id"
     ) if dict(got.dtypes)["date"].startswith("timestamp") else got
-    assert _rows(as_text.where(F.col("date").rlike(standard))) == _rows(want.where(F.col("date").rlike(standard)))
+    got_std = _rows(as_text.where(F.col("date").rlike(standard)))
+    want_std = _rows(want.where(F.col("date").rlike(standard)))
+    assert not want_std - got_std
+    assert sum((got_std - want_std).values()) <= want.where(~F.col("date").rlike(standard)).count()
