@@ -89,8 +89,8 @@ def most_frequent_category(business: DataFrame, counts: DataFrame, width: int =
     business_id, so no row of the business table is shuffled twice."""
     rows = business.select(
         "business_id",
-        F.posexplode_outer(category_pieces(F.col("categories"), width)).alias("pos", "category"),
-    )
+        F.posexplode_outer(F.split(truncate("categories", width), ",", -1)).alias("pos", "piece"),
+    ).select("business_id", "pos", normalize("piece").alias("category"))
     scored = rows.join(counts, "category", "left")
     best = scored.groupBy("business_id").agg(
         F.min(

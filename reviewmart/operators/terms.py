@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def letter_terms(text: Column) -> Column:
-    """Array of terms; digits, punctuation, spaces and emoji separate terms."""
-    pieces = F.split(F.lower(text), r"[^\p{L}]+", -1)
-    return F.filter(pieces, lambda t: t != "")
+    """Array of terms; digits, punctuation, spaces and emoji separate terms.
+    Built from code-generated array functions only (no lambda)."""
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}]+", -1), "")
 
 
-def term_tallies(text: Column) -> Column:
-    """Array of (term, occurrence, review) structs: one per occurrence with
-    occurrence 1, and one per distinct term with review 1. Exploding it and
-    summing both fields per term counts occurrences and containing documents
-    in a single partial aggregation."""
-    terms = letter_terms(text)
-    occurrences = F.transform(terms, lambda t: F.struct(t.alias("term"), F.lit(1).alias("occ"), F.lit(0).alias("doc")))
-    documents = F.transform(
-        F.array_distinct(terms), lambda t: F.struct(t.alias("term"), F.lit(0).alias("occ"), F.lit(1).alias("doc"))
+def term_counts(docs: DataFrame, group_cols: list[str], doc_key: str, text_col: str = "text") -> DataFrame:
+    """Per group and term: total occurrences and number of documents holding
+    the term.
+
+    Terms are exploded once and counted per (document, term) first. When the
+    documents arrive hash-partitioned by ``doc_key`` (as the output of a
+    reduction keyed by it) that count needs no shuffle; only the second
+    grouping, by (group, term), shuffles, with map-side partial sums."""
+    terms = docs.select(doc_key, *group_cols, F.explode(letter_terms(F.col(text_col))).alias("term"))
+    per_doc = terms.groupBy(doc_key, *group_cols, "term").agg(F.count(F.lit(1)).alias("_n"))
+    return per_doc.groupBy(*group_cols, "term").agg(
+        F.sum("_n").cast("long").alias("occurrences"), F.count(F.lit(1)).alias("reviews")
     )
-    return F.concat(occurrences, documents)

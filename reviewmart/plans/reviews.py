@@ -15,7 +15,7 @@ from pyspark.sql.utils import AnalysisException
 from reviewmart.functions.text import normalize
 from reviewmart.operators.reviews import duplicate_report, fact_columns, latest_versions
 from reviewmart.operators.sketches import approx_distinct, heavy_hitters
-from reviewmart.operators.terms import term_tallies
+from reviewmart.operators.terms import term_counts
 from reviewmart.operators.topk import top_k_per_group
 from reviewmart.plans.users import conformed_elite_years
 from reviewmart.sources import read_source
@@ -223,10 +223,7 @@ def review_orphan_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_review_terms_by_stars(spark: SparkSession, source_dir: str, k: int = 50) -> DataFrame:
     """The ``k`` most frequent letter terms of latest-version reviews per star value."""
     latest = _latest(spark, source_dir, carry=("text",)).where(F.col("stars").isNotNull())
-    tallies = latest.select("stars", F.explode(term_tallies(F.col("text"))).alias("t"))
-    counted = tallies.groupBy("stars", F.col("t.term").alias("term")).agg(
-        F.sum("t.occ").cast("long").alias("occurrences"), F.sum("t.doc").cast("long").alias("reviews")
-    )
+    counted = term_counts(latest, ["stars"], "review_id")
     ranked = top_k_per_group(
         counted, ["stars"], [F.col("occurrences").desc(), F.col("term").asc()], k, ["term"]
     )

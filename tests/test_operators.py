@@ -218,3 +218,27 @@ def test_watermarked_counts_never_exceed_exact(spark, small):
     assert got.where(F.col("reviews") <= 0).count() == 0
     total = got.agg(F.sum("reviews")).first()[0]
     assert 0 < total <= read_source(spark, small, "review").where(F.col("date").isNotNull()).count()
+
+
+def test_top_terms_match_brute_force(spark, small):
+    import regex
+
+    con = duck(small)
+    rows = con.execute(
+        "SELECT stars, text FROM (SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY "
+        "date DESC NULLS LAST, stars DESC NULLS LAST, useful DESC NULLS LAST, funny DESC NULLS LAST, "
+        "cool DESC NULLS LAST, user_id DESC NULLS LAST, business_id DESC NULLS LAST, text DESC) AS rn "
+        "FROM review) WHERE rn = 1 AND stars IS NOT NULL"
+    ).fetchall()
+    occ, docs = defaultdict(Counter), defaultdict(Counter)
+    for stars, text in rows:
+        terms = regex.findall(r"\p{L}+", text.lower())
+        occ[stars].update(terms)
+        docs[stars].update(set(terms))
+    got = reviews.top_review_terms_by_stars(spark, small).collect()
+    for stars in occ:
+        ranked = sorted(occ[stars].items(), key=lambda kv: (-kv[1], kv[0]))[:50]
+        mine = sorted((r for r in got if r["stars"] == stars), key=lambda r: r["rank"])
+        assert [(r["term"], r["occurrences"], r["reviews"]) for r in mine] == [
+            (t, n, docs[stars][t]) for t, n in ranked
+        ]
