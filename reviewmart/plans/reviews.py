@@ -8,6 +8,8 @@ business or user is absorbed by map-side partial aggregation.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -41,35 +43,39 @@ def merge_review_facts(spark: SparkSession, table_path: str, updates: DataFrame)
 
     The table is a series of Parquet versions plus a small log of committed
     versions. A merge reads the newest committed version, reduces it together
-    with the new rows by review_id, writes the next version and only then
-    logs it; a merge that dies before logging is simply redone. Merging the
-    same rows again, in any order or batches, gives the same table. Returns
-    the committed version number."""
+    with the new rows by review_id, writes the result to a new folder and
+    only then logs that folder as the next version. A merge that dies before
+    logging leaves an unlogged folder that readers never see, and is simply
+    redone; nothing is overwritten or deleted. Merging the same rows again, in
+    any order or batches, gives the same table. Returns the committed version
+    number."""
     current = committed_version(spark, table_path)
-    incoming = updates.select(*[c for c in updates.columns])
+    incoming = updates
     if current is not None:
-        existing = spark.read.parquet(f"{table_path}/v={current}")
+        existing = spark.read.parquet(current[1])
         incoming = incoming.unionByName(existing, allowMissingColumns=True)
     merged = latest_versions(incoming)
-    version = 0 if current is None else current + 1
-    merged.write.mode("overwrite").parquet(f"{table_path}/v={version}")
-    log = spark.createDataFrame([(version,)], "version long")
+    version = 0 if current is None else current[0] + 1
+    folder = f"{table_path}/v={version}-{uuid.uuid4().hex}"
+    merged.write.mode("errorifexists").parquet(folder)
+    log = spark.createDataFrame([(version, folder)], "version long, path string")
     log.write.mode("append").parquet(f"{table_path}/_log")
     return version
 
 
-def committed_version(spark: SparkSession, table_path: str) -> int | None:
+def committed_version(spark: SparkSession, table_path: str) -> tuple[int, str] | None:
+    """(version, folder) of the newest committed version, or None."""
     try:
         log = spark.read.parquet(f"{table_path}/_log")
     except AnalysisException:
         return None
-    return log.agg(F.max("version")).first()[0]
+    row = log.orderBy(F.col("version").desc()).select("version", "path").first()
+    return None if row is None else (row["version"], row["path"])
 
 
 def read_review_facts(spark: SparkSession, table_path: str) -> DataFrame:
-    version = committed_version(spark, table_path)
-    latest = spark.read.parquet(f"{table_path}/v={version}")
-    return fact_columns(latest, with_review_first=True)
+    _, folder = committed_version(spark, table_path)
+    return fact_columns(spark.read.parquet(folder), with_review_first=True)
 
 
 def review_fact_upsert(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -39,11 +39,11 @@ def split_tips(tip: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def load_tips(tip: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
-    """Write conformed tips to ``table_path`` and rejects to ``quarantine_path``;
-    return the stored good rows."""
+    """Write conformed tips to ``table_path`` and rejects to ``quarantine_path``
+    (neither may exist yet); return the stored good rows."""
     good, bad = split_tips(tip)
-    good.write.mode("overwrite").parquet(table_path)
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    good.write.mode("errorifexists").parquet(table_path)
+    bad.write.mode("errorifexists").parquet(quarantine_path)
     return good.sparkSession.read.parquet(table_path)
 
 

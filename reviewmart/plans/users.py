@@ -37,8 +37,9 @@ def elite_year_rejects(elite_year: DataFrame) -> DataFrame:
 
 
 def conform_elite_years(elite_year: DataFrame, quarantine_path: str) -> DataFrame:
-    """Write rejected rows to ``quarantine_path`` and return the conformed rows."""
-    elite_year_rejects(elite_year).write.mode("overwrite").parquet(quarantine_path)
+    """Write rejected rows to ``quarantine_path`` (which must not exist yet)
+    and return the conformed rows."""
+    elite_year_rejects(elite_year).write.mode("errorifexists").parquet(quarantine_path)
     return conformed_elite_years(elite_year)
 
 
@@ -59,7 +60,7 @@ def signup_rejects(reviewer: DataFrame) -> DataFrame:
 def reviewer_signup_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine reviewers with unreadable sign-up text and return them."""
     path = fresh_dir(spark, "signup-quarantine")
-    signup_rejects(read_source(spark, source_dir, "reviewer")).write.mode("overwrite").parquet(path)
+    signup_rejects(read_source(spark, source_dir, "reviewer")).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

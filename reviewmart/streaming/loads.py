@@ -7,10 +7,12 @@ micro-batch: nothing is lost and nothing is written twice. Parquet file sinks
 commit each batch through their own metadata log, so readers of the sink see
 exactly the committed batches.
 
-Running counts are kept as a change table: each micro-batch writes the new
-totals of the keys it touched into its own ``batch=N`` folder, replacing that
-folder if the batch is replayed after a failure. The current count of a key is
-its value in the highest batch, so no batch rewrites the whole table.
+Running counts are kept as a change table: each micro-batch appends the new
+totals of the keys it touched under its own ``batch=N`` folder. A batch
+replayed after a failure recomputes the same totals from the checkpointed
+state, so a repeated row changes nothing. The current count of a key is its
+value in the highest batch, so no batch rewrites the whole table and nothing
+is ever deleted.
 """
 
 from __future__ import annotations
@@ -72,7 +74,7 @@ def append_to_table(stream: DataFrame, table_path: str, checkpoint: str) -> Data
 
 def _write_changes(table_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+        batch.write.mode("append").parquet(f"{table_path}/batch={batch_id}")
 
     return write
 

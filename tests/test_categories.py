@@ -6,6 +6,7 @@ from reviewmart import schemas
 from reviewmart.operators import categories as cat
 from reviewmart.plans.warehouse import typed_business_table
 
+# Made-up category lists covering case, spaces, repeats, empty tokens and a cut token.
 LONG = "x" * 250
 ROWS = [
     ("e1", "Tea, Food"),

@@ -113,6 +113,7 @@ def test_top_k_matches_sort(spark):
 def test_latest_version_ignores_arrival_order(spark):
     import datetime as dt
 
+    # Made-up versions of two reviews: an edit, a NULL date and a lone row.
     t1, t2 = dt.datetime(2020, 1, 1), dt.datetime(2021, 1, 1)
     rows = [("r1", "u", "b", 1.0, 1, 0, 0, "old", t1), ("r1", "u", "b", 5.0, 9, 0, 0, "new", t2),
             ("r1", "u", "b", 3.0, 2, 0, 0, "none", None), ("r2", "u", "b", 2.0, 1, 0, 0, "x", None)]
