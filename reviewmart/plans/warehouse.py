@@ -102,9 +102,11 @@ def keyed_fact_table(review: DataFrame, business: DataFrame) -> DataFrame:
     """Review facts with the date key and the business's location key.
 
     The location key is a function of business_id, so the join only decides
-    whether the business exists: it reads the business_id column alone, and
-    adaptive execution splits the partition of a hot business if needed."""
-    known = business.select("business_id").distinct().withColumn("_known", F.lit(True))
+    whether the business exists: it reads the business_id column alone. The
+    business source holds each business_id once, so the id column joins as
+    is; a plain shuffle on each side lets adaptive execution split the
+    partition of a hot business."""
+    known = business.select("business_id").withColumn("_known", F.lit(True))
     joined = review.select("review_id", "user_id", "business_id", "stars", "date").join(
         known, "business_id", "left"
     )
