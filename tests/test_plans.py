@@ -46,3 +46,33 @@ def test_review_reports_do_not_read_text(spark, data_root):
     df = reviews.business_review_stats(spark, os.path.join(data_root, "sf0.001"))
     scans = [line for line in physical(df).splitlines() if "FileScan" in line]
     assert scans and all("text" not in line for line in scans)
+
+
+SKEW_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "32",
+}
+
+
+def test_hot_business_partition_is_split(spark, data_root):
+    """With broadcast off and small skew thresholds standing in for large
+    data, the review-to-business join of the enriched facts is split around
+    the hot business instead of running it in one task."""
+    saved = {k: spark.conf.get(k, None) for k in SKEW_SETTINGS}
+    try:
+        for k, v in SKEW_SETTINGS.items():
+            spark.conf.set(k, v)
+        df = warehouse.enriched_review_facts(spark, os.path.join(data_root, "sf0.1"))
+        df.collect()
+        assert "SortMergeJoin(skew=true)" in physical(df)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
