@@ -169,7 +169,9 @@ def pagerank(
     Rank mass of nodes without out-edges is spread evenly over all nodes, so
     ranks sum to 1. Each iteration is one join of ranks with out-edges and one
     aggregation by target; the iteration stops when the L1 change falls below
-    ``tol``. Ranks are checkpointed every few iterations to cut lineage."""
+    ``tol``. Ranks are checkpointed every iteration: each step's plan holds
+    the previous ranks twice (as senders and as the base of the new ranks), so
+    an uncut plan would double in size every step."""
     spark = edges.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     nodes = edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node"))).distinct()
