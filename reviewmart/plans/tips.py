@@ -100,8 +100,8 @@ SELECT business_id, user_id, text,
             WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
                  THEN CAST(TRY_CAST(date AS DATE) AS TIMESTAMP)
        END AS date,
-       CASE WHEN regexp_full_match(trim(compliment_count, ' '), '[+-]?[0-9]+(\\.0*)?')
-            THEN TRY_CAST(regexp_extract(trim(compliment_count, ' '), '^[+-]?[0-9]+') AS INTEGER)
+       CASE WHEN regexp_full_match(trim(compliment_count, ' '), '[0-9]+(\\.0+)?')
+            THEN TRY_CAST(regexp_extract(trim(compliment_count, ' '), '^[0-9]+') AS INTEGER)
        END AS compliment_count
 FROM tip
 """

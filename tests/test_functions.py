@@ -14,10 +14,11 @@ from reviewmart import schemas
 
 
 def test_to_int_text(spark):
-    rows = [(" 4 ",), ("1.0",), ("3.7",), ("x",), ("1e2",), ("3000000000",), ("n/a",), ("",), (None,)]
+    rows = [(" 4 ",), ("1.0",), ("3.7",), ("x",), ("1e2",), ("3000000000",), ("n/a",), ("",), (None,),
+            ("-1",), ("1.",), ("007",)]
     df = spark.createDataFrame(rows, "v string")
     got = [r[0] for r in df.select(to_int("v")).collect()]
-    assert got == [4, 1, None, None, None, None, None, None, None]
+    assert got == [4, 1, None, None, None, None, None, None, None, None, None, 7]
 
 
 def test_to_int_long_out_of_range(spark):
