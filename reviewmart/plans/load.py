@@ -72,7 +72,8 @@ def finished_tables(spark: SparkSession, url: str, load_id: str) -> set[str]:
     return {r["table_name"] for r in rows}
 
 
-def _mark_finished(spark: SparkSession, url: str, load_id: str, table: str) -> None:
+def mark_finished(spark: SparkSession, url: str, load_id: str, table: str) -> None:
+    """Record that ``table`` was fully written by the load ``load_id``."""
     row = spark.createDataFrame([(table,)], "table_name string")
     write_table(row, url, _progress_table(load_id), mode="append")
 
@@ -130,7 +131,7 @@ def load_warehouse_tables(
                 create_column_types=business_types if name == "business" else None,
                 num_partitions=max_connections,
             )
-            _mark_finished(spark, url, load_id, name)
+            mark_finished(spark, url, load_id, name)
     finally:
         shared_reviews.unpersist()
     return rows_written(spark, url, WAREHOUSE_TABLES)
