@@ -37,8 +37,11 @@ from reviewmart.workspace import fresh_dir
 
 WAREHOUSE_TABLES = ["faits", "business", "users", "dates", "location", "friend", "elite"]
 
-# Source columns the fact and date tables need; review text is never loaded.
-_FACT_SOURCE_COLUMNS = ["review_id", "user_id", "business_id", "stars", "useful", "funny", "cool", "date"]
+# Business columns the typed business and location tables need.
+_BUSINESS_SOURCE_COLUMNS = [
+    "business_id", "name", "city", "state", "postal_code", "latitude", "longitude",
+    "categories", "stars", "review_count",
+]
 
 
 def embedded_url(purpose: str) -> str:
@@ -105,13 +108,17 @@ def load_warehouse_tables(
     With ``resume`` a rerun skips recorded tables and rebuilds every other one
     from scratch with an overwrite, so a table left half-written by a stopped
     run never keeps its partial rows. Without ``resume`` the progress is reset
-    and every table is rewritten. The review columns shared by the fact and
-    date tables are read once and kept in memory (spilling to disk) for the
-    duration of the load. At most ``max_connections`` tasks insert into the
-    target at once."""
+    and every table is rewritten. At most ``max_connections`` tasks insert
+    into the target at once.
+
+    The business columns shared by the typed business and location tables
+    are read once and kept (memory, spilling to disk) for the load. Reviews
+    are not kept: the fact table reads eight review columns and the date
+    table one, and two pruned columnar scans cost less than caching the
+    largest table."""
     sources = read_sources(spark, source_dir, "review", "business", "reviewer", "friend_edge", "elite_year")
-    shared_reviews = sources["review"].select(*_FACT_SOURCE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    sources["review"] = shared_reviews
+    shared_business = sources["business"].select(*_BUSINESS_SOURCE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    sources["business"] = shared_business
     try:
         tables = build_warehouse(sources)
         if resume:
@@ -133,7 +140,7 @@ def load_warehouse_tables(
             )
             mark_finished(spark, url, load_id, name)
     finally:
-        shared_reviews.unpersist()
+        shared_business.unpersist()
     return rows_written(spark, url, WAREHOUSE_TABLES)
 
 
