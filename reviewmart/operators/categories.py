@@ -84,9 +84,12 @@ def most_frequent_category(business: DataFrame, counts: DataFrame, width: int =
     count; ties go to the lowest position, then the smaller text. A business
     with no usable token gets ``unknown``.
 
-    Tokens stay inside each row as an array: the counts are joined on the
-    exploded tokens, and the best token is picked by one aggregation keyed by
-    business_id, so no row of the business table is shuffled twice."""
+    Each token is joined to its global count; the count table has one row per
+    distinct category, so Spark broadcasts it whenever its measured size
+    allows. One aggregation keyed by business_id then keeps the smallest
+    (-count, pos, category). Tokens are exploded with ``posexplode_outer`` so
+    a business with a NULL list still reaches the aggregation and gets
+    ``unknown``."""
     rows = business.select(
         "business_id",
         F.posexplode_outer(F.split(truncate("categories", width), ",", -1)).alias("pos", "piece"),
