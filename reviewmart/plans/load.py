@@ -11,9 +11,11 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from reviewmart import schemas
 from reviewmart.plans.warehouse import (
@@ -67,10 +69,13 @@ def _progress_table(load_id: str) -> str:
 
 
 def finished_tables(spark: SparkSession, url: str, load_id: str) -> set[str]:
-    """Tables whose write a load with this id recorded as finished."""
+    """Tables whose write a load with this id recorded as finished.
+
+    Without a readable progress table (a first run) nothing counts as
+    finished, so a resume rebuilds every table, which is always safe."""
     try:
         rows = read_table(spark, url, _progress_table(load_id)).collect()
-    except Exception:
+    except (Py4JJavaError, AnalysisException):
         return set()
     return {r["table_name"] for r in rows}
 
