@@ -69,7 +69,6 @@ def connected_components(
     for _ in range(max_rounds):
         links, changed_large = _large_star(links)
         links, changed_small = _small_star(links)
-        links = links.checkpoint()
         if changed_large == 0 and changed_small == 0:
             break
     # After convergence every edge joins a node (v) to its component's minimum (u).
