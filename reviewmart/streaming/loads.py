@@ -28,12 +28,25 @@ from reviewmart.plans.warehouse import checkin_table
 from reviewmart.workspace import fresh_dir
 
 
-def read_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A source as a file stream with its declared schema."""
-    reader = spark.readStream.schema(schemas.SOURCES[name]).option("pathGlobFilter", f"{name}.parquet")
+def read_stream(
+    spark: SparkSession,
+    source_dir: str,
+    name: str,
+    max_files_per_trigger: int | None = None,
+    folder: str | None = None,
+) -> DataFrame:
+    """A source as a file stream with its declared schema.
+
+    By default the stream is the file ``<name>.parquet`` in ``source_dir``.
+    When new data lands as files in a folder of its own, pass that ``folder``:
+    every Parquet file in it is read once, new files in later micro-batches,
+    at most ``max_files_per_trigger`` per batch."""
+    reader = spark.readStream.schema(schemas.SOURCES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir.rstrip("/"))
+    if folder is not None:
+        return reader.parquet(folder.rstrip("/"))
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir.rstrip("/"))
 
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -45,9 +58,10 @@ def run_available(writer: DataStreamWriter, spark: SparkSession | None = None) -
 
     When ``spark`` is given (stateful queries) and the session names no state
     store provider, the query starts on the RocksDB provider, which keeps
-    state on local disk with changelogs in the checkpoint instead of in
-    executor memory. The provider is recorded in the checkpoint, so restarts
-    keep it; the session setting is restored right after the start."""
+    state in RocksDB on the executors' local disks and copies its files to the
+    checkpoint, instead of holding it in executor memory. The provider is
+    recorded in the checkpoint, so restarts keep it; the session setting is
+    restored right after the start."""
     previous = spark.conf.get(_STATE_PROVIDER, None) if spark is not None else None
     use_rocksdb = spark is not None and previous is None
     if use_rocksdb:
@@ -95,48 +109,47 @@ def current_counts(spark: SparkSession, table_path: str, keys: list[str], value:
     return changes.groupBy(*keys).agg(F.max_by(value, "batch").alias(value))
 
 
-# ---------------------------------------------------------------- jobs
+# ---------------------------------------------------------------- resumable steps
+#
+# Each step processes what is available and stops; calling it again with the
+# same table and checkpoint resumes after the last committed micro-batch.
 
-def load_review_facts_stream(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str) -> None:
-    """Append review facts from the review stream; resumable."""
-    facts = fact_columns(read_stream(spark, source_dir, "review"))
+def load_review_facts_stream(
+    spark: SparkSession, source_dir: str, table_path: str, checkpoint: str, folder: str | None = None
+) -> None:
+    """Append review facts from the review stream to ``table_path``."""
+    facts = fact_columns(read_stream(spark, source_dir, "review", folder=folder))
     run_available(append_to_table(facts, table_path, checkpoint))
 
 
-def review_fact_stream_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream reviews into the fact table, then restart the stream once; the
-    restart finds its progress and adds nothing."""
-    base = fresh_dir(spark, "review-fact-stream")
-    for _ in range(2):
-        load_review_facts_stream(spark, source_dir, f"{base}/faits", f"{base}/_checkpoint")
-    return spark.read.parquet(f"{base}/faits")
-
-
-def streaming_daily_review_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per-business daily review counts kept up to date from the review stream.
-    No watermark: late rows still count in their own day."""
-    base = fresh_dir(spark, "daily-review-counts")
+def update_daily_review_counts(
+    spark: SparkSession, source_dir: str, table_path: str, checkpoint: str, folder: str | None = None
+) -> None:
+    """Keep per-business daily review counts in the change table at
+    ``table_path``. No watermark: a late row still counts in its own day."""
     counts = (
-        read_stream(spark, source_dir, "review")
+        read_stream(spark, source_dir, "review", folder=folder)
         .where(F.col("date").isNotNull())
         .groupBy("business_id", F.to_date("date").alias("day"))
         .agg(F.count(F.lit(1)).alias("reviews"))
     )
-    for _ in range(2):
-        run_available(update_change_table(counts, f"{base}/counts", f"{base}/_checkpoint"), spark)
-    return current_counts(spark, f"{base}/counts", ["business_id", "day"], "reviews")
-
-
-def streaming_review_counts_watermarked(
-    spark: SparkSession, source_dir: str, lateness: str = "2 hours"
-) -> DataFrame:
-    """Hourly review counts per business, emitted once a window is older than
+    run_available(update_change_table(counts, table_path, checkpoint), spark)
+
+
+def append_hourly_review_counts(
+    spark: SparkSession,
+    source_dir: str,
+    table_path: str,
+    checkpoint: str,
+    lateness: str = "2 hours",
+    folder: str | None = None,
+) -> None:
+    """Append hourly review counts per business once each window is older than
     the watermark (latest event time minus ``lateness``); rows arriving after
     their window was finalised are dropped. State is bounded by the windows
     still open."""
-    base = fresh_dir(spark, "hourly-review-counts")
     events = (
-        read_stream(spark, source_dir, "review")
+        read_stream(spark, source_dir, "review", folder=folder)
         .where(F.col("date").isNotNull())
         .withColumn("event_time", F.col("date").cast("timestamp"))
         .withWatermark("event_time", lateness)
@@ -144,42 +157,93 @@ def streaming_review_counts_watermarked(
     counts = events.groupBy("business_id", F.window("event_time", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("reviews")
     ).select("business_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "reviews")
-    run_available(append_to_table(counts, f"{base}/counts", f"{base}/_checkpoint"), spark)
-    return spark.read.parquet(f"{base}/counts")
+    run_available(append_to_table(counts, table_path, checkpoint), spark)
 
 
-def streaming_review_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Pass each review_id once. The seen ids live in the query's state, kept
-    across micro-batches and restarts by the checkpoint."""
-    base = fresh_dir(spark, "review-dedup")
+def pass_new_reviews(
+    spark: SparkSession, source_dir: str, table_path: str, checkpoint: str, folder: str | None = None
+) -> None:
+    """Append each review_id the first time it is seen. The seen ids live in
+    the query's state, kept across micro-batches and restarts."""
     first = (
-        read_stream(spark, source_dir, "review")
+        read_stream(spark, source_dir, "review", folder=folder)
         .select("review_id", "user_id", "business_id", "date")
         .dropDuplicates(["review_id"])
     )
+    run_available(append_to_table(first, table_path, checkpoint), spark)
+
+
+def load_checkins_stream(
+    spark: SparkSession, source_dir: str, table_path: str, checkpoint: str, folder: str | None = None
+) -> None:
+    """Append one row per check-in from the check-in stream."""
+    rows = checkin_table(read_stream(spark, source_dir, "checkin", folder=folder))
+    run_available(append_to_table(rows, table_path, checkpoint))
+
+
+def update_tip_hourly_counts(
+    spark: SparkSession, source_dir: str, table_path: str, checkpoint: str, folder: str | None = None
+) -> None:
+    """Keep tips per business and one-hour window of tip time in the change
+    table at ``table_path``; late tips count in their own window."""
+    tips = conform_tips(read_stream(spark, source_dir, "tip", folder=folder)).where(F.col("date").isNotNull())
+    counts = tips.groupBy("business_id", F.window("date", "1 hour").alias("w")).agg(
+        F.count(F.lit(1)).alias("tips")
+    ).select("business_id", F.col("w.start").alias("window_start"), "tips")
+    run_available(update_change_table(counts, table_path, checkpoint), spark)
+
+
+# ---------------------------------------------------------------- jobs
+#
+# Each job runs its step, then runs it again as a restart would; the second
+# run finds its progress in the checkpoint and adds nothing.
+
+def review_fact_stream_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream reviews into the fact table, with one restart."""
+    base = fresh_dir(spark, "review-fact-stream")
     for _ in range(2):
-        run_available(append_to_table(first, f"{base}/reviews", f"{base}/_checkpoint"), spark)
+        load_review_facts_stream(spark, source_dir, f"{base}/faits", f"{base}/_checkpoint")
+    return spark.read.parquet(f"{base}/faits")
+
+
+def streaming_daily_review_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-business daily review counts kept up to date from the review stream."""
+    base = fresh_dir(spark, "daily-review-counts")
+    for _ in range(2):
+        update_daily_review_counts(spark, source_dir, f"{base}/counts", f"{base}/_checkpoint")
+    return current_counts(spark, f"{base}/counts", ["business_id", "day"], "reviews")
+
+
+def streaming_review_counts_watermarked(
+    spark: SparkSession, source_dir: str, lateness: str = "2 hours"
+) -> DataFrame:
+    """Hourly review counts per business, finalised after a lateness bound."""
+    base = fresh_dir(spark, "hourly-review-counts")
+    append_hourly_review_counts(spark, source_dir, f"{base}/counts", f"{base}/_checkpoint", lateness)
+    return spark.read.parquet(f"{base}/counts")
+
+
+def streaming_review_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each review_id passed through the stream once."""
+    base = fresh_dir(spark, "review-dedup")
+    for _ in range(2):
+        pass_new_reviews(spark, source_dir, f"{base}/reviews", f"{base}/_checkpoint")
     return spark.read.parquet(f"{base}/reviews")
 
 
 def streaming_checkin_explode(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per check-in from the check-in stream, appended to the check-in table."""
     base = fresh_dir(spark, "checkin-stream")
-    rows = checkin_table(read_stream(spark, source_dir, "checkin"))
     for _ in range(2):
-        run_available(append_to_table(rows, f"{base}/checkins", f"{base}/_checkpoint"))
+        load_checkins_stream(spark, source_dir, f"{base}/checkins", f"{base}/_checkpoint")
     return spark.read.parquet(f"{base}/checkins")
 
 
 def streaming_tip_hourly_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tips per business in one-hour windows of tip time, late tips included."""
     base = fresh_dir(spark, "tip-hourly")
-    tips = conform_tips(read_stream(spark, source_dir, "tip")).where(F.col("date").isNotNull())
-    counts = tips.groupBy("business_id", F.window("date", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("tips")
-    ).select("business_id", F.col("w.start").alias("window_start"), "tips")
     for _ in range(2):
-        run_available(update_change_table(counts, f"{base}/counts", f"{base}/_checkpoint"), spark)
+        update_tip_hourly_counts(spark, source_dir, f"{base}/counts", f"{base}/_checkpoint")
     return current_counts(spark, f"{base}/counts", ["business_id", "window_start"], "tips")
 
 
