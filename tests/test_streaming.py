@@ -82,11 +82,11 @@ def test_watermark_drops_rows_later_than_the_bound(spark):
         )
 
     day = dt.datetime(2020, 5, 1)
-    _deliver(spark, rows([day.replace(hour=1, minute=5), day.replace(hour=1, minute=40)]), folder, 0)
+    _deliver(rows([day.replace(hour=1, minute=5), day.replace(hour=1, minute=40)]), folder)
     loads.append_hourly_review_counts(spark, "", table, ckpt, lateness="1 hour", folder=folder)
     _deliver(rows([day.replace(hour=9)]), folder)
     loads.append_hourly_review_counts(spark, "", table, ckpt, lateness="1 hour", folder=folder)
-    _deliver(spark, rows([day.replace(hour=1, minute=50), day.replace(hour=12)]), folder, 2)
+    _deliver(rows([day.replace(hour=1, minute=50), day.replace(hour=12)]), folder)
     loads.append_hourly_review_counts(spark, "", table, ckpt, lateness="1 hour", folder=folder)
     got = {(r["window_start"].hour, r["reviews"]) for r in spark.read.parquet(table).collect()}
     assert (1, 2) in got
