@@ -3,9 +3,11 @@ and category-level review summaries."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reviewmart.functions.text import normalize
+
 from reviewmart.operators import categories as cat
 from reviewmart.operators.reviews import latest_versions
 from reviewmart.plans.warehouse import business_table, typed_business_table
@@ -113,6 +115,19 @@ def category_yearly_rating(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def category_city_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per normalised city and business type: businesses and their share of
+    the city's businesses, for regional category-mix reports. A NULL city or
+    type is its own group. The share's window is keyed by city over the
+    (city, type) counts, so a group holds one row per type of that city."""
+    typed = typed_business_table(_business(spark, source_dir)).select(
+        normalize("city").alias("city"), "type"
+    )
+    counts = typed.groupBy("city", "type").agg(F.count(F.lit(1)).alias("businesses"))
+    city_total = F.sum("businesses").over(Window.partitionBy("city"))
+    return counts.withColumn("share", F.col("businesses") / city_total)
+
+
 def attribute_value_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Businesses carrying each (attribute key, raw value text) pair."""
     entries = _business(spark, source_dir).select(F.explode("attributes").alias("attribute", "value"))
@@ -202,6 +217,18 @@ FROM typed t LEFT JOIN per_business p ON t.business_id = p.business_id
 GROUP BY t.type
 """
 
+CATEGORY_CITY_SHARE_SQL = """
+WITH typed AS (
+  SELECT trim(lower(city), ' ') AS city,
+         trim(lower(string_split(substr(categories, 1, 255), ',')[1]), ' ') AS type
+  FROM business
+), counts AS (
+  SELECT city, type, count(*) AS businesses FROM typed GROUP BY ALL
+)
+SELECT city, type, businesses, businesses / sum(businesses) OVER (PARTITION BY city) AS share
+FROM counts
+"""
+
 ATTRIBUTE_VALUE_PROFILE_SQL = """
 SELECT e.key AS attribute, e.value AS value, count(*) AS businesses
 FROM (SELECT unnest(map_entries(attributes)) AS e FROM business WHERE attributes IS NOT NULL)

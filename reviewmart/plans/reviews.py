@@ -142,6 +142,27 @@ def top_rated_per_city(
     return ranked.select("city", "rank", "business_id", "name", "reviews", "avg_stars")
 
 
+def review_velocity_by_business(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per business and calendar week (Monday start) with reviews: the week's
+    latest-version reviews, those of the week before (0 when it had none) and
+    the change, to spot sudden bursts. The previous week is found by an
+    equi-join on (business, week shifted by seven days), not a running
+    window, so a gap week counts as zero."""
+    latest = _latest(spark, source_dir).where(F.col("date").isNotNull())
+    weekly = latest.groupBy(
+        "business_id", F.to_date(F.date_trunc("week", F.col("date"))).alias("week")
+    ).agg(F.count(F.lit(1)).alias("reviews"))
+    before = weekly.select(
+        "business_id", F.date_add("week", 7).alias("week"), F.col("reviews").alias("previous_week_reviews")
+    )
+    joined = weekly.join(before, ["business_id", "week"], "left")
+    previous = F.coalesce("previous_week_reviews", F.lit(0)).cast("long")
+    return joined.select(
+        "business_id", "week", "reviews", previous.alias("previous_week_reviews"),
+        (F.col("reviews") - previous).alias("change"),
+    )
+
+
 def business_review_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Declared review count of each business against distinct delivered review_ids."""
     observed = _reviews(spark, source_dir).groupBy("business_id").agg(
@@ -315,6 +336,17 @@ TOP_RATED_PER_CITY_SQL = LATEST_REVIEWS_CTE + """
 SELECT city, rank, business_id, name, reviews, avg_stars FROM ranked WHERE rank <= 10
 """
 
+REVIEW_VELOCITY_BY_BUSINESS_SQL = LATEST_REVIEWS_CTE + """
+, weekly AS (
+  SELECT business_id, CAST(date_trunc('week', date) AS DATE) AS week, count(*) AS reviews
+  FROM latest WHERE date IS NOT NULL GROUP BY ALL
+)
+SELECT w.business_id, w.week, w.reviews, coalesce(p.reviews, 0) AS previous_week_reviews,
+       w.reviews - coalesce(p.reviews, 0) AS change
+FROM weekly w LEFT JOIN weekly p
+  ON p.business_id = w.business_id AND p.week + INTERVAL 7 DAY = w.week
+"""
+
 BUSINESS_REVIEW_COUNT_RECONCILIATION_SQL = """
 SELECT b.business_id, b.review_count AS declared, coalesce(o.observed, 0) AS observed,
        b.review_count - coalesce(o.observed, 0) AS difference

@@ -31,6 +31,8 @@ CASES = {
     "category_pair_counts": (categories.category_pair_counts, categories.CATEGORY_PAIR_COUNTS_SQL),
     "category_review_summary": (categories.category_review_summary, categories.CATEGORY_REVIEW_SUMMARY_SQL),
     "attribute_value_profile": (categories.attribute_value_profile, categories.ATTRIBUTE_VALUE_PROFILE_SQL),
+    "category_city_share": (categories.category_city_share, categories.CATEGORY_CITY_SHARE_SQL),
+    "review_velocity_by_business": (reviews.review_velocity_by_business, reviews.REVIEW_VELOCITY_BY_BUSINESS_SQL),
     "review_fact_upsert": (reviews.review_fact_upsert, reviews.REVIEW_FACT_UPSERT_SQL),
     "business_review_stats": (reviews.business_review_stats, reviews.BUSINESS_REVIEW_STATS_SQL),
     "monthly_reviews_by_city": (reviews.monthly_reviews_by_city, reviews.MONTHLY_REVIEWS_BY_CITY_SQL),
