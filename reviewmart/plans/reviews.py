@@ -34,9 +34,6 @@ def _latest(spark: SparkSession, source_dir: str, carry: tuple[str, ...] = ()) -
 
 # ---------------------------------------------------------------- fact upsert
 
-_FACT_ORDER = ["review_id", "business_id", "user_id", "date", "stars", "useful", "funny", "cool"]
-
-
 def merge_review_facts(spark: SparkSession, table_path: str, updates: DataFrame) -> int:
     """Merge review rows into the fact table at ``table_path`` by review_id,
     keeping per review the version with the latest timestamp (NULL loses).
@@ -47,8 +44,9 @@ def merge_review_facts(spark: SparkSession, table_path: str, updates: DataFrame)
     only then logs that folder as the next version. A merge that dies before
     logging leaves an unlogged folder that readers never see, and is simply
     redone; nothing is overwritten or deleted. Merging the same rows again, in
-    any order or batches, gives the same table. Returns the committed version
-    number."""
+    any order or batches, gives the same table. One merge at a time may run
+    against a table (a single writer), as with any log-committed table
+    without a lock service. Returns the committed version number."""
     current = committed_version(spark, table_path)
     incoming = updates
     if current is not None:
@@ -91,6 +89,8 @@ def review_fact_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- per business / city
 
 def business_review_stats_of(review: DataFrame) -> DataFrame:
+    """Per business_id of the latest review versions: count, mean stars, and
+    the first and last calendar day."""
     latest = latest_versions(review)
     return latest.groupBy("business_id").agg(
         F.count(F.lit(1)).alias("reviews"),
