@@ -72,3 +72,18 @@ def test_inferred_tip_csv_keeps_rows(spark, data_root):
     want_std = _rows(want.where(F.col("date").rlike(standard)))
     assert not want_std - got_std
     assert sum((got_std - want_std).values()) <= want.where(~F.col("date").rlike(standard)).count()
+
+
+def test_tip_quarantine_holds_every_other_row(spark, data_root):
+    from reviewmart.plans import tips
+
+    source = os.path.join(data_root, "odd")
+    tip = read_source(spark, source, "tip")
+    base = tempfile.mkdtemp(prefix="tips-")
+    good = tips.load_tips(tip, f"{base}/tip", f"{base}/quarantine")
+    bad = spark.read.parquet(f"{base}/quarantine")
+    assert good.count() + bad.count() == tip.count()
+    assert good.where(F.col("date").isNull() | F.col("compliment_count").isNull()).count() == 0
+    reasons = {r[0] for r in bad.select("reason").distinct().collect()}
+    assert reasons <= {"date", "compliment_count", "date_and_compliment_count"} and reasons
+    assert _rows(bad.drop("reason")) <= _rows(tip)
