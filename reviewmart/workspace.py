@@ -18,6 +18,8 @@ _SUBFOLDER = "reviewmart-work"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. When the session names none, one under
+    the warehouse folder is set, since ``DataFrame.checkpoint`` needs it."""
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
