@@ -35,7 +35,7 @@ def heavy_hitters(
     1 / report_share."""
     summary = df.agg(
         F.count(F.lit(1)).alias("n"),
-        F.expr(f"approx_top_k({key}, {k}, {max_items_tracked})").alias("top"),
+        F.expr(f"approx_top_k(`{key}`, {k}, {max_items_tracked})").alias("top"),
     )
     items = summary.select("n", F.explode("top").alias("t"))
     return items.where(F.col("t.count") > F.col("n") * report_share).select(
