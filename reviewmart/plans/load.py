@@ -105,6 +105,7 @@ def load_warehouse_tables(
     resume: bool = False,
     batch_size: int = 1000,
     max_connections: int = 32,
+    verify: bool = False,
 ) -> DataFrame:
     """Build the seven tables from the sources in ``source_dir`` and replace
     them in the target at ``url``; return rows written per table.
@@ -114,7 +115,9 @@ def load_warehouse_tables(
     from scratch with an overwrite, so a table left half-written by a stopped
     run never keeps its partial rows. Without ``resume`` the progress is reset
     and every table is rewritten. At most ``max_connections`` tasks insert
-    into the target at once.
+    into the target at once. With ``verify`` every table is read back and
+    compared with what was built, as multisets (two ``exceptAll`` passes per
+    table), and a difference raises ``WarehouseMismatch``.
 
     The business columns shared by the typed business and location tables
     are read once and kept (memory, spilling to disk) for the load. Reviews
@@ -144,15 +147,33 @@ def load_warehouse_tables(
                 num_partitions=max_connections,
             )
             mark_finished(spark, url, load_id, name)
+        if verify:
+            for name in WAREHOUSE_TABLES:
+                verify_table(spark, url, name, tables[name])
     finally:
         shared_business.unpersist()
     return rows_written(spark, url, WAREHOUSE_TABLES)
 
 
+class WarehouseMismatch(RuntimeError):
+    """A table read back from the target differs from what was built."""
+
+
+def verify_table(spark: SparkSession, url: str, table: str, built: DataFrame) -> None:
+    """Raise ``WarehouseMismatch`` unless the stored table equals ``built`` as a
+    multiset of rows (NULLs compare equal)."""
+    stored = read_table(spark, url, table).select(*built.columns)
+    stored = stored.select(*[stored[c].cast(built.schema[c].dataType).alias(c) for c in built.columns])
+    missing = built.exceptAll(stored).limit(1).count()
+    extra = stored.exceptAll(built).limit(1).count()
+    if missing or extra:
+        raise WarehouseMismatch(f"{table}: stored rows differ from the built table")
+
+
 def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the seven star-schema tables into a new embedded target and
     report the rows each holds afterwards."""
-    return load_warehouse_tables(spark, source_dir, embedded_url("warehouse"))
+    return load_warehouse_tables(spark, source_dir, embedded_url("warehouse"), verify=True)
 
 
 def warehouse_column_catalog(spark: SparkSession, source_dir: str) -> DataFrame:

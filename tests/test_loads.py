@@ -87,3 +87,18 @@ def test_tip_quarantine_holds_every_other_row(spark, data_root):
     reasons = {r[0] for r in bad.select("reason").distinct().collect()}
     assert reasons <= {"date", "compliment_count", "date_and_compliment_count"} and reasons
     assert _rows(bad.drop("reason")) <= _rows(tip)
+
+
+def test_verify_table_catches_missing_rows(spark, data_root):
+    import pytest as _pytest
+
+    from reviewmart.plans.warehouse import friend_table
+    from reviewmart.sinks.jdbc import write_table
+
+    edges = friend_table(read_source(spark, os.path.join(data_root, "sf0.001"), "friend_edge"))
+    url = load.embedded_url("verify")
+    write_table(edges, url, "friend")
+    load.verify_table(spark, url, "friend", edges)
+    write_table(edges.limit(3), url, "friend")
+    with _pytest.raises(load.WarehouseMismatch):
+        load.verify_table(spark, url, "friend", edges)
