@@ -36,9 +36,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", help="<module>.<function>, e.g. warehouse.fact_reviews")
     parser.add_argument("source_dir", help="folder holding the source tables")
     parser.add_argument("output", help="Parquet folder to create")
+    parser.add_argument("--ui", action="store_true", help="serve the Spark web UI while the job runs")
     args = parser.parse_args(argv)
     job = resolve(args.job)
-    spark = SparkSession.builder.appName(f"reviewmart {args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"reviewmart {args.job}")
+    if not args.ui:
+        builder = builder.config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     job(spark, args.source_dir).write.mode("errorifexists").parquet(args.output)
 
 
