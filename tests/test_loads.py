@@ -102,3 +102,19 @@ def test_verify_table_catches_missing_rows(spark, data_root):
     write_table(edges.limit(3), url, "friend")
     with _pytest.raises(load.WarehouseMismatch):
         load.verify_table(spark, url, "friend", edges)
+
+
+def test_truncating_overwrite_keeps_the_table(spark):
+    from reviewmart.sinks.jdbc import write_table
+    from reviewmart.sources.jdbc import catalog_columns
+
+    url = load.embedded_url("truncate")
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    write_table(first, url, "kv", create_column_types="k VARCHAR(10)")
+    second = spark.createDataFrame([("c", 3)], "k string, v int")
+    write_table(second, url, "kv", mode="overwrite", truncate=True)
+    assert _rows(load.read_table(spark, url, "kv")) == Counter([("c", 3)])
+    types = {r["column_name"]: r["data_type"] for r in catalog_columns(spark, url, ["kv"]).collect()}
+    assert types["k"] == "VARCHAR(10)"
+    write_table(second, url, "kv", mode="append")
+    assert load.read_table(spark, url, "kv").count() == 2
