@@ -23,11 +23,15 @@ def undirected_edges(edges: DataFrame, src: str = "user_id", dst: str = "friend_
     )
 
 
-def both_directions(links: DataFrame) -> DataFrame:
-    """Each unordered link as two directed rows (node, nbr)."""
-    return links.select(F.col("a").alias("node"), F.col("b").alias("nbr")).unionByName(
-        links.select(F.col("b").alias("node"), F.col("a").alias("nbr"))
+def both_directions(links: DataFrame, a: str = "a", b: str = "b", out: tuple[str, str] = ("node", "nbr")) -> DataFrame:
+    """Each unordered link as two directed rows. One pass over the links
+    (an explode of both orientations), so the links' own plan runs once."""
+    node, nbr = out
+    pairs = F.array(
+        F.struct(F.col(a).alias(node), F.col(b).alias(nbr)),
+        F.struct(F.col(b).alias(node), F.col(a).alias(nbr)),
     )
+    return links.select(F.explode(pairs).alias("_p")).select(f"_p.{node}", f"_p.{nbr}")
 
 
 def degrees(links: DataFrame) -> DataFrame:
@@ -63,7 +67,7 @@ def connected_components(
     number of rounds. Each step is a grouped minimum plus a join keyed by node;
     a node of very high degree costs one partial minimum per task. Nodes are
     every id in either column; a self-link only makes its node present."""
-    nodes = edges.select(F.col(src).alias("n")).unionByName(edges.select(F.col(dst).alias("n"))).distinct()
+    nodes = edges.select(F.explode(F.array(src, dst)).alias("n")).distinct()
     links = undirected_edges(edges, src, dst).select(F.col("a").alias("u"), F.col("b").alias("v"))
     links = links.checkpoint()
     for _ in range(max_rounds):
@@ -79,7 +83,7 @@ def connected_components(
 
 
 def _neighbour_min(links: DataFrame) -> DataFrame:
-    both = links.select("u", "v").unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    both = both_directions(links, "u", "v", ("u", "v"))
     return both.groupBy("u").agg(F.min("v").alias("m")).select(
         "u", F.least("u", "m").alias("m")
     )
@@ -87,7 +91,7 @@ def _neighbour_min(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> tuple[DataFrame, int]:
     """Link every larger neighbour v of u to the minimum of u's closed neighbourhood."""
-    both = links.select("u", "v").unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    both = both_directions(links, "u", "v", ("u", "v"))
     mins = _neighbour_min(links)
     out = (
         both.where(F.col("v") > F.col("u"))
@@ -101,7 +105,7 @@ def _large_star(links: DataFrame) -> tuple[DataFrame, int]:
 
 def _small_star(links: DataFrame) -> tuple[DataFrame, int]:
     """Link u and every smaller neighbour of u to the minimum of them."""
-    both = links.select("u", "v").unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    both = both_directions(links, "u", "v", ("u", "v"))
     smaller = both.where(F.col("v") < F.col("u"))
     mins = smaller.groupBy("u").agg(F.min("v").alias("m"))
     relinked = smaller.join(mins, "u").select(F.col("m").alias("x"), F.col("v").alias("y"))
@@ -173,7 +177,7 @@ def pagerank(
     an uncut plan would double in size every step."""
     spark = edges.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    nodes = edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node"))).distinct()
+    nodes = edges.select(F.explode(F.array(src, dst)).alias("node")).distinct()
     # Out-edges are hash-partitioned by source once and checkpointed with that
     # layout, so each iteration shuffles only the node-sized rank table.
     links = (

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from reviewmart import schemas
 from reviewmart.plans.reviews import business_review_stats_of
-from reviewmart.plans.warehouse import checkin_table, open_minutes_table, typed_business_table, wide_business_table
+from reviewmart.functions.hours import weekly_open_minutes
+from reviewmart.operators.categories import first_token
+from reviewmart.plans.warehouse import checkin_table, wide_business_table
 from reviewmart.sources import read_source
 
 
@@ -80,7 +82,11 @@ def business_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     opening minutes. Every input is first reduced to one row per business_id,
     so the joins are all business-sized."""
     business = read_source(spark, source_dir, "business")
-    typed = typed_business_table(business).select("business_id", "type")
+    _, weekly_minutes = weekly_open_minutes(F.col("hours"))
+    # Type and opening minutes come from one projection of one business scan.
+    profile_of_business = business.select(
+        "business_id", first_token(F.col("categories")).alias("type"), weekly_minutes.alias("weekly_open_minutes")
+    )
     stats = business_review_stats_of(read_source(spark, source_dir, "review")).select(
         "business_id", "reviews", "avg_stars"
     )
@@ -91,12 +97,10 @@ def business_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("checkins"))
     )
     tips = read_source(spark, source_dir, "tip").groupBy("business_id").agg(F.count(F.lit(1)).alias("tips"))
-    minutes = open_minutes_table(business).select("business_id", "weekly_open_minutes")
     joined = (
-        typed.join(stats, "business_id", "left")
+        profile_of_business.join(stats, "business_id", "left")
         .join(checkins, "business_id", "left")
         .join(tips, "business_id", "left")
-        .join(minutes, "business_id", "left")
     )
     zero = F.lit(0).cast("long")
     return joined.select(
