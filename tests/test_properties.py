@@ -118,3 +118,58 @@ def test_category_tokens_match_python(spark, values):
     assert got == [py_tokens(v) for v in values]
     firsts = _evaluate(spark, values, first_token(F.col("v")))
     assert firsts == [None if t is None else t[0] for t in (py_tokens(v) for v in values)]
+
+
+def py_parse_timestamp(text):
+    if text is None:
+        return None
+    for pattern, fmt in (
+        (r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", "%Y-%m-%d %H:%M:%S"),
+        (r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}", "%Y-%m-%dT%H:%M:%S"),
+        (r"[0-9]{4}-[0-9]{2}-[0-9]{2}", "%Y-%m-%d"),
+    ):
+        if re.fullmatch(pattern, text):
+            try:
+                return dt.datetime.strptime(text, fmt)
+            except ValueError:
+                return None
+    return None
+
+
+@SETTINGS
+@given(st.lists(st.one_of(
+    date_like,
+    st.datetimes(min_value=dt.datetime(1950, 1, 1), max_value=dt.datetime(2050, 1, 1)).map(
+        lambda t: t.strftime("%Y-%m-%dT%H:%M:%S")),
+    st.dates(min_value=dt.date(1950, 1, 1), max_value=dt.date(2050, 1, 1)).map(lambda d: d.strftime("%d/%m/%Y")),
+), min_size=50, max_size=200))
+def test_parse_timestamp_matches_python(spark, values):
+    from reviewmart.functions.dates import parse_timestamp
+
+    assert _evaluate(spark, values, parse_timestamp(F.col("v"))) == [py_parse_timestamp(v) for v in values]
+
+
+attribute_maps = st.one_of(
+    st.none(),
+    st.dictionaries(
+        st.text(alphabet="abcXYZé_", min_size=1, max_size=8),
+        st.one_of(st.none(), st.text(alphabet="abc'{}: \"\\éTrueFals", max_size=15)),
+        max_size=6,
+    ),
+)
+
+
+@SETTINGS
+@given(st.lists(attribute_maps, min_size=20, max_size=80))
+def test_attribute_json_matches_python(spark, values):
+    import json
+
+    from reviewmart.functions.nested import map_to_json
+
+    df = spark.createDataFrame([(v,) for v in values], "m map<string,string>")
+    got = [r[0] for r in df.select(map_to_json("m")).collect()]
+    want = [
+        None if v is None else json.dumps(dict(sorted(v.items())), ensure_ascii=False, separators=(",", ":"))
+        for v in values
+    ]
+    assert got == want
