@@ -173,3 +173,45 @@ def test_attribute_json_matches_python(spark, values):
         for v in values
     ]
     assert got == want
+
+
+review_rows = st.lists(
+    st.tuples(
+        st.sampled_from(["r1", "r2", "r3", "r4"]),
+        st.sampled_from(["u1", "u2", None]),
+        st.sampled_from(["b1", "b2"]),
+        st.one_of(st.none(), st.sampled_from([1.0, 3.0, 5.0])),
+        st.one_of(st.none(), st.integers(0, 3)),
+        st.one_of(st.none(), st.integers(0, 2)),
+        st.one_of(st.none(), st.integers(0, 2)),
+        st.sampled_from(["t1", "t2"]),
+        st.one_of(st.none(), st.sampled_from([dt.datetime(2020, 1, 1), dt.datetime(2021, 6, 1, 12)])),
+    ),
+    min_size=1,
+    max_size=40,
+)
+
+
+def _key(value):
+    # NULL sorts below every value, as in the struct ordering.
+    return (0, 0) if value is None else (1, value)
+
+
+@SETTINGS
+@given(review_rows)
+def test_latest_versions_match_python(spark, rows):
+    from reviewmart import schemas
+    from reviewmart.operators.reviews import latest_versions
+
+    df = spark.createDataFrame(rows, schemas.REVIEW)
+    got = {r["review_id"]: tuple(r) for r in latest_versions(df).collect()}
+    order = ["date", "stars", "useful", "funny", "cool", "user_id", "business_id"]
+    index = {c: i for i, c in enumerate(["review_id", "user_id", "business_id", "stars", "useful", "funny", "cool", "text", "date"])}
+    want = {}
+    for row in rows:
+        best = want.get(row[0])
+        if best is None or [_key(row[index[c]]) for c in order] > [_key(best[index[c]]) for c in order]:
+            want[row[0]] = row
+    assert set(got) == set(want)
+    for rid, row in want.items():
+        assert got[rid] == (rid, *[row[index[c]] for c in order])
