@@ -215,3 +215,40 @@ def test_latest_versions_match_python(spark, rows):
     assert set(got) == set(want)
     for rid, row in want.items():
         assert got[rid] == (rid, *[row[index[c]] for c in order])
+
+
+@SETTINGS
+@given(
+    st.lists(st.tuples(st.sampled_from("abc"), st.integers(0, 10**6), st.integers(0, 5)), min_size=1, max_size=300,
+             unique_by=lambda r: (r[0], r[1])),
+    st.integers(1, 7),
+    st.sampled_from([1, 3, 16]),
+)
+def test_top_k_matches_python(spark, rows, k, buckets):
+    from reviewmart.operators.topk import top_k_per_group
+
+    df = spark.createDataFrame(rows, "g string, id long, score int")
+    got = top_k_per_group(df, ["g"], [F.col("score").desc(), F.col("id").asc()], k, ["id"], buckets=buckets)
+    got = {(r["g"], r["rank"]): r["id"] for r in got.collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:k]
+        want.update({(g, i + 1): r[1] for i, r in enumerate(ordered)})
+    assert got == want
+
+
+@SETTINGS
+@given(st.lists(
+    st.tuples(st.sampled_from(["big"] * 6 + ["x", "y", "z"]), st.integers(0, 10**9)),
+    min_size=1, max_size=400, unique_by=lambda r: r,
+))
+def test_positions_within_groups_match_python(spark, rows):
+    from reviewmart.operators.topk import positions_within_groups
+
+    df = spark.createDataFrame(rows, "g string, v long")
+    got = {(r["g"], r["v"]): r["position"] for r in positions_within_groups(df, "g", "v").collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        for i, v in enumerate(sorted(r[1] for r in rows if r[0] == g)):
+            want[(g, v)] = i + 1
+    assert got == want
