@@ -252,3 +252,46 @@ def test_positions_within_groups_match_python(spark, rows):
         for i, v in enumerate(sorted(r[1] for r in rows if r[0] == g)):
             want[(g, v)] = i + 1
     assert got == want
+
+
+@SETTINGS
+@given(review_rows)
+def test_duplicate_report_matches_python(spark, rows):
+    from collections import Counter, defaultdict
+
+    from reviewmart import schemas
+    from reviewmart.operators.reviews import duplicate_report
+
+    df = spark.createDataFrame(rows, schemas.REVIEW)
+    got = {r["review_id"]: (r["rows"], r["versions"], r["latest_date"]) for r in duplicate_report(df).collect()}
+    by_id = defaultdict(list)
+    for row in rows:
+        by_id[row[0]].append(row)
+    want = {}
+    for rid, group in by_id.items():
+        if len(group) > 1:
+            dates = [r[8] for r in group if r[8] is not None]
+            want[rid] = (len(group), len(Counter(group)), max(dates) if dates else None)
+    assert got == want
+
+
+@SETTINGS
+@given(
+    st.lists(st.sampled_from(["b1", "b2", "b3", "b4"]), min_size=1, max_size=4, unique=True),
+    st.lists(st.tuples(st.sampled_from(["b1", "b2", "b9"]),
+                       st.one_of(st.none(), st.dates(dt.date(2020, 1, 1), dt.date(2020, 1, 3)))), max_size=25),
+)
+def test_business_with_checkins_matches_python(spark, businesses, checkins):
+    from collections import Counter
+
+    from reviewmart.plans.warehouse import business_with_checkins
+
+    wide = spark.createDataFrame([(b, b.upper()) for b in businesses], "business_id string, name string")
+    rows = spark.createDataFrame(checkins, "business_id string, checkin_date date")
+    got = Counter(tuple(r) for r in business_with_checkins(wide, rows).collect())
+    want = Counter()
+    for b in businesses:
+        mine = [d for c, d in checkins if c == b]
+        for d in mine or [None]:
+            want[(b, b.upper(), d)] += 1
+    assert got == want
