@@ -10,7 +10,7 @@ from reviewmart.functions.text import normalize
 
 from reviewmart.operators import categories as cat
 from reviewmart.operators.reviews import latest_versions
-from reviewmart.plans.warehouse import business_table, typed_business_table
+from reviewmart.plans.warehouse import typed_business_table
 from reviewmart.sources import read_source
 
 DEFAULT_WIDTH = 255
@@ -61,12 +61,7 @@ def most_frequent_category(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def typed_business_most_frequent(spark: SparkSession, source_dir: str) -> DataFrame:
     """Business dimension labelled with the most frequent listed category."""
-    business = _business(spark, source_dir)
-    counts = cat.category_counts(cat.category_tokens(business))
-    labels = cat.most_frequent_category(business, counts)
-    return business_table(business).join(labels, "business_id", "left").select(
-        *business_table(business).columns, "type"
-    )
+    return typed_business_table(_business(spark, source_dir), strategy="most_frequent")
 
 
 def category_pair_counts(spark: SparkSession, source_dir: str) -> DataFrame:

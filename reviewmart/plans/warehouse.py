@@ -17,7 +17,7 @@ from reviewmart.functions.hours import weekly_open_minutes
 from reviewmart.functions.keys import surrogate_key
 from reviewmart.functions.nested import flatten_hours, map_to_json
 from reviewmart.functions.text import truncate
-from reviewmart.operators.categories import first_token
+from reviewmart.operators.categories import category_counts, category_tokens, first_token, most_frequent_category
 from reviewmart.operators.reviews import fact_columns
 from reviewmart.sources import read_source
 
@@ -46,13 +46,25 @@ def business_table(business: DataFrame, width: int = 255) -> DataFrame:
     )
 
 
-def typed_business_table(business: DataFrame, width: int = 255) -> DataFrame:
-    """The business dimension plus ``type``, the first listed category,
+def typed_business_table(business: DataFrame, width: int = 255, strategy: str = "first") -> DataFrame:
+    """The business dimension plus ``type``, one category label per business.
+
+    ``strategy="first"`` labels a business with its first listed category,
     normalised. The label comes from the row's own list, so this is a single
-    map-only projection: no explode, aggregation or join."""
-    return business_table(business, width).withColumn(
-        "type", first_token(F.col("categories"), width)
-    )
+    map-only projection: no explode, aggregation or join.
+
+    ``strategy="most_frequent"`` labels it with its listed category that is
+    most frequent over all businesses (``unknown`` when none is usable). That
+    needs the global counts, one aggregation keyed by business_id, and a join
+    back to the dimension."""
+    base = business_table(business, width)
+    if strategy == "first":
+        return base.withColumn("type", first_token(F.col("categories"), width))
+    if strategy == "most_frequent":
+        counts = category_counts(category_tokens(business, width))
+        labels = most_frequent_category(business, counts, width)
+        return base.join(labels, "business_id", "left").select(*base.columns, "type")
+    raise ValueError(f"unknown labelling strategy {strategy!r}")
 
 
 def user_table(reviewer: DataFrame) -> DataFrame:
@@ -78,14 +90,13 @@ def date_table(review: DataFrame, weekday: bool = True) -> DataFrame:
     return days.select(*cols)
 
 
-def location_table(business: DataFrame) -> DataFrame:
-    """One location row per business with a stable 64-bit key of business_id."""
-    return business.select(
-        surrogate_key("business_id").alias("location_id"),
-        "business_id", "city", "state", "postal_code",
-        to_double("latitude").alias("latitude"),
-        to_double("longitude").alias("longitude"),
-    )
+def location_table(business: DataFrame, coordinates: bool = True) -> DataFrame:
+    """One location row per business with a stable 64-bit key of business_id;
+    latitude and longitude unless ``coordinates`` is False."""
+    cols = [surrogate_key("business_id").alias("location_id"), "business_id", "city", "state", "postal_code"]
+    if coordinates:
+        cols += [to_double("latitude").alias("latitude"), to_double("longitude").alias("longitude")]
+    return business.select(*cols)
 
 
 def friend_table(friend_edge: DataFrame) -> DataFrame:

@@ -65,3 +65,20 @@ def test_pairs_are_distinct_and_ordered(spark):
     got = sorted((r[0], r[1]) for r in pairs)
     assert ("bars", "food") in got and all(a < b for a, b in got)
     assert got.count(("bars", "food")) == 2
+
+
+def test_label_strategies(spark):
+    import pytest
+
+    b = business(spark)
+    most = {r["business_id"]: r["type"] for r in typed_business_table(b, strategy="most_frequent").collect()}
+    assert most["e1"] == "food" and most["e4"] == "unknown"
+    with pytest.raises(ValueError):
+        typed_business_table(b, strategy="loudest")
+
+
+def test_location_without_coordinates(spark):
+    from reviewmart.plans.warehouse import location_table
+
+    cols = location_table(business(spark), coordinates=False).columns
+    assert cols == ["location_id", "business_id", "city", "state", "postal_code"]
