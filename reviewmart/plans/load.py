@@ -170,6 +170,80 @@ def verify_table(spark: SparkSession, url: str, table: str, built: DataFrame) ->
         raise WarehouseMismatch(f"{table}: stored rows differ from the built table")
 
 
+def committed_lake_tables(spark: SparkSession, target_dir: str) -> DataFrame:
+    """table_name, load_id and folder of the newest committed version of each
+    table in a Parquet warehouse folder (empty before the first commit)."""
+    try:
+        log = spark.read.parquet(f"{target_dir.rstrip('/')}/_commits")
+    except AnalysisException:
+        return spark.createDataFrame([], "table_name string, load_id string, path string, seq long")
+    return log.groupBy("table_name").agg(F.max_by(F.struct("load_id", "path", "seq"), "seq").alias("c")).select(
+        "table_name", "c.load_id", "c.path", "c.seq"
+    )
+
+
+def load_warehouse_lake(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str,
+    load_id: str,
+) -> DataFrame:
+    """Build the seven tables and write them as Parquet under ``target_dir``;
+    return rows per table as stored.
+
+    Each table is written to a new folder and then committed by appending one
+    row to the warehouse's commit log; readers take each table's newest
+    committed folder. A rerun with the same ``load_id`` skips tables already
+    committed by that load, and rebuilds the rest into fresh folders. So a
+    stopped load resumes without duplicating or losing rows, and a folder left
+    half-written is never read. Nothing is overwritten or deleted. Unlike a
+    JDBC target, every executor writes its own files in parallel, so this
+    scales with the cluster."""
+    target = target_dir.rstrip("/")
+    sources = read_sources(spark, source_dir, "review", "business", "reviewer", "friend_edge", "elite_year")
+    tables = build_warehouse(sources)
+    committed = committed_lake_tables(spark, target).collect()
+    done = {r["table_name"] for r in committed if r["load_id"] == load_id}
+    seq = max([r["seq"] for r in committed], default=0)
+    for name in WAREHOUSE_TABLES:
+        if name in done:
+            continue
+        folder = f"{target}/{name}/load={load_id}-{uuid.uuid4().hex}"
+        tables[name].write.mode("errorifexists").parquet(folder)
+        seq += 1
+        commit = spark.createDataFrame([(name, load_id, folder, seq)], "table_name string, load_id string, path string, seq long")
+        commit.write.mode("append").parquet(f"{target}/_commits")
+    return lake_rows(spark, target)
+
+
+def read_lake_table(spark: SparkSession, target_dir: str, table: str) -> DataFrame:
+    """The newest committed version of ``table`` in a Parquet warehouse folder."""
+    rows = committed_lake_tables(spark, target_dir).where(F.col("table_name") == table).collect()
+    if not rows:
+        raise LookupError(f"no committed table {table!r} in {target_dir}")
+    return spark.read.parquet(rows[0]["path"])
+
+
+def lake_rows(spark: SparkSession, target_dir: str) -> DataFrame:
+    """Rows held by each committed table of a Parquet warehouse folder."""
+    counts = [
+        read_lake_table(spark, target_dir, t).select(F.lit(t).alias("table_name")).groupBy("table_name").agg(
+            F.count(F.lit(1)).alias("rows_written")
+        )
+        for t in WAREHOUSE_TABLES
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def load_warehouse_lake_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the seven tables into a new Parquet warehouse folder under the
+    session's checkpoint folder, rerun the same load (which commits nothing
+    new), and report the rows each table holds."""
+    target = fresh_dir(spark, "lake-warehouse")
+    load_warehouse_lake(spark, source_dir, target, "initial")
+    return load_warehouse_lake(spark, source_dir, target, "initial")
+
+
 def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the seven star-schema tables into a new embedded target and
     report the rows each holds afterwards."""

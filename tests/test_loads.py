@@ -118,3 +118,18 @@ def test_truncating_overwrite_keeps_the_table(spark):
     assert types["k"] == "VARCHAR(10)"
     write_table(second, url, "kv", mode="append")
     assert load.read_table(spark, url, "kv").count() == 2
+
+
+def test_lake_load_resumes_and_ignores_uncommitted_folders(spark, data_root):
+    source = os.path.join(data_root, "sf0.001")
+    target = os.path.join(tempfile.mkdtemp(prefix="lake-"), "warehouse")
+    first = {r[0]: r[1] for r in load.load_warehouse_lake(spark, source, target, "day1").collect()}
+    commits = spark.read.parquet(f"{target}/_commits").count()
+    assert {r[0]: r[1] for r in load.load_warehouse_lake(spark, source, target, "day1").collect()} == first
+    assert spark.read.parquet(f"{target}/_commits").count() == commits
+    # A half-written folder from a stopped run: present on disk, never committed.
+    fact = load.fact_table(read_source(spark, source, "review"))
+    fact.limit(5).write.parquet(f"{target}/faits/load=day2-stopped")
+    second = {r[0]: r[1] for r in load.load_warehouse_lake(spark, source, target, "day2").collect()}
+    assert second == first
+    assert _rows(load.read_lake_table(spark, target, "faits")) == _rows(fact)
