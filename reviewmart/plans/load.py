@@ -198,7 +198,8 @@ def load_warehouse_lake(
     stopped load resumes without duplicating or losing rows, and a folder left
     half-written is never read. Nothing is overwritten or deleted. Unlike a
     JDBC target, every executor writes its own files in parallel, so this
-    scales with the cluster."""
+    scales with the cluster. One load at a time may write to a warehouse
+    folder (a single writer)."""
     target = target_dir.rstrip("/")
     sources = read_sources(spark, source_dir, "review", "business", "reviewer", "friend_edge", "elite_year")
     tables = build_warehouse(sources)
