@@ -134,7 +134,7 @@ def triangle_counts(links: DataFrame) -> DataFrame:
     sqrt(2m) neighbours, however skewed the degrees, so collecting it is
     bounded. A triangle is found exactly once, at its lowest-ranked link
     (u, v), as a common member of the forward lists of u and v."""
-    deg = degrees(links)
+    deg = degrees(links).checkpoint()
     ranked = (
         links.join(deg.select(F.col("node").alias("a"), F.col("degree").alias("da")), "a")
         .join(deg.select(F.col("node").alias("b"), F.col("degree").alias("db")), "b")
@@ -143,8 +143,8 @@ def triangle_counts(links: DataFrame) -> DataFrame:
     oriented = ranked.select(
         F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("u"),
         F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("v"),
-    )
-    forward = oriented.groupBy("u").agg(F.collect_set("v").alias("out"))
+    ).checkpoint()
+    forward = oriented.groupBy("u").agg(F.collect_set("v").alias("out")).checkpoint()
     with_u = oriented.join(forward, "u")
     with_v = with_u.join(
         forward.select(F.col("u").alias("v"), F.col("out").alias("out_v")), "v"
@@ -235,19 +235,26 @@ def friend_suggestions(links: DataFrame, k: int = 5, hub_degree: int = 256) -> D
       one task.
 
     The result is exact."""
+    # Each directed link with the degree of its far end, written once to the
+    # checkpoint folder: every later step reads it instead of recomputing it.
     adj = both_directions(links).select(F.col("node").alias("u"), F.col("nbr").alias("w"))
     deg = adj.groupBy("u").agg(F.count(F.lit(1)).alias("degree"))
-    hubs = deg.where(F.col("degree") > hub_degree).select(F.col("u").alias("w"))
+    adj = adj.join(deg.select(F.col("u").alias("w"), F.col("degree").alias("w_degree")), "w").checkpoint()
+    linked = adj.select("u", F.col("w").alias("v"))
 
     # Light wedges u - w - v with w of bounded degree.
-    light_adj = adj.join(hubs, "w", "left_anti")
+    light_adj = adj.where(F.col("w_degree") <= hub_degree).select("u", "w")
     wedges = light_adj.join(light_adj.select(F.col("u").alias("v"), "w"), "w").where(F.col("u") != F.col("v"))
     light = wedges.groupBy("u", "v").agg(F.count(F.lit(1)).alias("light"))
-    linked = adj.select("u", F.col("w").alias("v"))
-    light = light.join(linked, ["u", "v"], "left_anti")
+    light = light.join(linked, ["u", "v"], "left_anti").checkpoint()
 
     # Each user's hubs as a sorted array (bounded by the number of hubs).
-    hub_sets = adj.join(hubs, "w").groupBy("u").agg(F.array_sort(F.collect_list("w")).alias("hubs"))
+    hub_sets = (
+        adj.where(F.col("w_degree") > hub_degree)
+        .groupBy("u")
+        .agg(F.array_sort(F.collect_list("w")).alias("hubs"))
+        .checkpoint()
+    )
 
     # Candidates reached through a light neighbour: exact total score.
     scored_light = (
