@@ -47,30 +47,30 @@ def friend_suggestions(spark: SparkSession, source_dir: str, k: int = 5, hub_deg
 def friend_edge_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Self-links, repeated rows and links to unknown users or friends.
 
-    Rows are first counted per distinct pair (partial aggregation), then each
-    endpoint is checked against the reviewer ids with an anti join on pair
-    counts rather than on raw rows."""
+    Rows are first counted per distinct pair (partial aggregation), each pair
+    is flagged by two left joins against the reviewer ids, and one global
+    aggregation sums all four counts; the one result row is then stacked
+    into one row per check."""
     edges = _edges(spark, source_dir)
     users = read_source(spark, source_dir, "reviewer").select("user_id")
     pairs = edges.groupBy("user_id", "friend_id").agg(F.count(F.lit(1)).alias("n"))
-    zero = F.lit(0).cast("long")
-
-    def one_row(check: str, agg_source: DataFrame, value) -> DataFrame:
-        return agg_source.agg(F.coalesce(value, zero).cast("long").alias("edge_rows")).select(
-            F.lit(check).alias("check"), "edge_rows"
-        )
-
-    self_link = one_row(
-        "self_link", pairs.where(F.col("user_id") == F.col("friend_id")), F.sum("n")
+    flagged = pairs.join(users.withColumn("_known_user", F.lit(True)), "user_id", "left").join(
+        users.select(F.col("user_id").alias("friend_id")).withColumn("_known_friend", F.lit(True)),
+        "friend_id",
+        "left",
     )
-    repeated = one_row("repeated", pairs, F.sum("n") - F.count(F.lit(1)))
-    unknown_user = one_row("unknown_user", pairs.join(users, "user_id", "left_anti"), F.sum("n"))
-    unknown_friend = one_row(
-        "unknown_friend",
-        pairs.join(users.select(F.col("user_id").alias("friend_id")), "friend_id", "left_anti"),
-        F.sum("n"),
+    zero = F.lit(0).cast("long")
+    totals = flagged.agg(
+        F.coalesce(F.sum(F.when(F.col("user_id") == F.col("friend_id"), F.col("n"))), zero).alias("self_link"),
+        F.coalesce(F.sum("n") - F.count(F.lit(1)), zero).alias("repeated"),
+        F.coalesce(F.sum(F.when(F.col("_known_user").isNull(), F.col("n"))), zero).alias("unknown_user"),
+        F.coalesce(F.sum(F.when(F.col("_known_friend").isNull(), F.col("n"))), zero).alias("unknown_friend"),
     )
-    return self_link.unionByName(repeated).unionByName(unknown_user).unionByName(unknown_friend)
+    checks = ["self_link", "repeated", "unknown_user", "unknown_friend"]
+    stacked = F.array(*[
+        F.struct(F.lit(c).alias("check"), F.col(c).cast("long").alias("edge_rows")) for c in checks
+    ])
+    return totals.select(F.explode(stacked).alias("r")).select("r.check", "r.edge_rows")
 
 
 # ---------------------------------------------------------------- the same results as DuckDB SQL
