@@ -295,3 +295,31 @@ def test_business_with_checkins_matches_python(spark, businesses, checkins):
         for d in mine or [None]:
             want[(b, b.upper(), d)] += 1
     assert got == want
+
+
+day_text = st.one_of(
+    st.none(),
+    st.builds(lambda a, b, c, d: f"{a}:{b}-{c}:{d}", st.integers(0, 25), st.integers(0, 61),
+              st.integers(0, 25), st.integers(0, 61)),
+    st.sampled_from(["0:0-0:0", "closed", ""]),
+)
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.tuples(*[day_text] * 7)), min_size=10, max_size=60))
+def test_weekly_open_minutes_match_python(spark, weeks):
+    from reviewmart import schemas
+    from reviewmart.functions.hours import weekly_open_minutes
+
+    df = spark.createDataFrame([(w,) for w in weeks], f"hours {schemas.HOURS.simpleString()}")
+    days, total = weekly_open_minutes(F.col("hours"))
+    got = [tuple(r) for r in df.select(days, total).collect()]
+    want = []
+    for week in weeks:
+        if week is None:
+            want.append((None, None))
+            continue
+        present = [d for d in week if d is not None]
+        minutes = [py_minutes(d) for d in present]
+        want.append((len(present), None if any(m is None for m in minutes) else sum(minutes)))
+    assert got == want
