@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-import os
 from collections import Counter
 
 import duckdb
@@ -12,10 +11,6 @@ import duckdb
 SOURCE_TABLES = ["business", "review", "reviewer", "friend_edge", "elite_year", "checkin", "tip"]
 
 
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
