@@ -21,7 +21,11 @@ def top_k_per_group(
     rank_col: str = "rank",
 ) -> DataFrame:
     """Keep the first ``k`` rows of each group under ``order`` (which must be a
-    total order so the result is deterministic), numbered 1..k in ``rank_col``."""
+    total order so the result is deterministic), numbered 1..k in ``rank_col``.
+
+    ``buckets`` trades the two rankings: more buckets spread a large group
+    over more tasks in the first ranking, and the final ranking then sees up
+    to ``k * buckets`` rows per group."""
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in bucket_cols]), F.lit(buckets))
     sliced = df.withColumn("_bucket", bucket)
     local = Window.partitionBy(*group_cols, "_bucket").orderBy(*order)
