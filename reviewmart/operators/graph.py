@@ -56,25 +56,25 @@ def reciprocal_pairs(edges: DataFrame, src: str = "user_id", dst: str = "friend_
     )
 
 
-def connected_components(
-    edges: DataFrame, src: str = "user_id", dst: str = "friend_id", max_rounds: int = 200
-) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "user_id", dst: str = "friend_id") -> DataFrame:
     """Smallest node id of each node's connected component.
 
     Alternates the large-star and small-star steps of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (SoCC 2014): every node is
     re-linked to the smallest id it knows, which converges in a logarithmic
-    number of rounds. Each step is a grouped minimum plus a join keyed by node;
-    a node of very high degree costs one partial minimum per task. Nodes are
-    every id in either column; a self-link only makes its node present."""
+    number of rounds. Each step is a grouped minimum plus a join keyed by node.
+    A node of very high degree costs one partial minimum per task. The minima
+    are checkpointed before the join, so that adaptive execution can split the
+    links of such a node. Nodes are every id in either column; a self-link only
+    makes its node present."""
     nodes = edges.select(F.explode(F.array(src, dst)).alias("n")).distinct()
     links = undirected_edges(edges, src, dst).select(F.col("a").alias("u"), F.col("b").alias("v"))
     links = links.checkpoint()
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         links, changed_large = _large_star(links)
         links, changed_small = _small_star(links)
-        if changed_large == 0 and changed_small == 0:
-            break
+        changed = changed_large or changed_small
     # After convergence every edge joins a node (v) to its component's minimum (u).
     labels = links.groupBy("v").agg(F.min("u").alias("component"))
     return nodes.join(labels, nodes["n"] == labels["v"], "left").select(
@@ -92,7 +92,7 @@ def _neighbour_min(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> tuple[DataFrame, int]:
     """Link every larger neighbour v of u to the minimum of u's closed neighbourhood."""
     both = both_directions(links, "u", "v", ("u", "v"))
-    mins = _neighbour_min(links)
+    mins = _neighbour_min(links).checkpoint()
     out = (
         both.where(F.col("v") > F.col("u"))
         .join(mins, "u")
@@ -107,7 +107,7 @@ def _small_star(links: DataFrame) -> tuple[DataFrame, int]:
     """Link u and every smaller neighbour of u to the minimum of them."""
     both = both_directions(links, "u", "v", ("u", "v"))
     smaller = both.where(F.col("v") < F.col("u"))
-    mins = smaller.groupBy("u").agg(F.min("v").alias("m"))
+    mins = smaller.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
     relinked = smaller.join(mins, "u").select(F.col("m").alias("x"), F.col("v").alias("y"))
     anchors = mins.select(F.col("m").alias("x"), F.col("u").alias("y"))
     out = (
