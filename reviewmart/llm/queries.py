@@ -9,11 +9,17 @@ from pyspark.sql import functions as F
 
 from reviewmart.llm.decontaminate import mark_benchmark_overlap
 from reviewmart.llm.packing import pack, token_pieces
+from reviewmart.llm.passages import remove_repeated_passages
 from reviewmart.llm.quality import fit_quality, score_quality
 from reviewmart.llm.samples import labelled_sample
 from reviewmart.llm.secrets import find_secrets, fit_tagger_on
+from reviewmart.llm.similar_documents import similar_documents
+from reviewmart.llm.similar_vectors import similar_vectors
+from reviewmart.llm.substrings import remove_repeated_substrings
 from reviewmart.llm.toxicity import fit_toxicity, score_toxicity
+from reviewmart.llm.warc import read_archives, write_archives
 from reviewmart.sources.tables import source_path
+from reviewmart.workspace import fresh_dir
 
 
 def _read(spark: SparkSession, source_dir: str, table: str, *columns: str) -> DataFrame:
@@ -88,3 +94,47 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", _held_out(2, 4).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
     )
+
+
+_REMOVED = "aggregate(removed, 0L, (n, s) -> n + s.end - s.start)"
+
+
+def repeated_substrings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: its bytes, how many lie in strings of 200 bytes that occur again, and a digest of the rest."""
+    found = remove_repeated_substrings(_read(spark, source_dir, "documents", "doc_id", "text"))
+    return found.select(
+        "doc_id", "n_bytes", F.expr(_REMOVED).alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: its words, how many lie in passages of 35 words that occur again, and a digest of the rest."""
+    found = remove_repeated_passages(_read(spark, source_dir, "documents", "doc_id", "text"))
+    return found.select("doc_id", "n_words", F.expr(_REMOVED).alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per vector: how many others have a cosine of 0.9 or more with it, and its group of linked vectors."""
+    return similar_vectors(_read(spark, source_dir, "embeddings", "vec_id", "embedding"))
+
+
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: its number of three-word shingles, and its group of documents that share 90 % of them."""
+    return similar_documents(_read(spark, source_dir, "documents", "doc_id", "text"))
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Web pages written as WARC records and read back: per page its payload's digest and how it is stored."""
+    folder = fresh_dir(spark, "archives")
+    write_archives(_read(spark, source_dir, "pages", "page_id", "url", "html"), folder)
+    records = read_archives(spark, folder, payload=False)
+
+    def page(record: str) -> Column:
+        return F.regexp_extract(record, "<urn:page:(.*)>", 1).try_cast("long")
+
+    return records.select(
+        page("record_id").alias("page_id"), "payload_bytes",
+        F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"),
+        "record_type", page("refers_to").alias("refers_to"),
+    )
