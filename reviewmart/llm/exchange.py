@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 
 #: Keys of one range that a task should get.
-RANGE_KEYS = 250_000
+RANGE_KEYS = 500_000
 
 
 def ranges_for(keys: int) -> int:

@@ -14,14 +14,15 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewmart.llm.arrays import Texts, text_slices
+from reviewmart.llm.arrays import Texts, member, text_slices
 from reviewmart.llm.exchange import ranges_for
 from reviewmart.workspace import checkpoint_root
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 
 class Method(Protocol):
@@ -70,10 +71,13 @@ def _shared(rows: DataFrame, method: Method, width: int) -> DataFrame:
 
     def compare(table: pa.Table) -> pa.Table:
         batches = [np.frombuffer(x, np.uint64).reshape(-1, width) for x in table["keys"].to_pylist()]
-        common = method.common(batches)
-        kept = [np.unique(x[np.isin(x, common)]).tobytes() for x in batches]
-        result = pa.table({"block": table["block"], "keys": pa.array(kept, pa.binary())})
-        return result.filter(pa.array([len(x) > 0 for x in kept]))
+        numbers = np.concatenate(batches).ravel()
+        told = member(numbers, method.common(batches))
+        ends = np.concatenate([[0], np.cumsum(told)])[np.cumsum([0, *(x.size for x in batches)])]
+        kept = numbers[told]
+        keys = [kept[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
+        result = pa.table({"block": table["block"], "keys": pa.array(keys, pa.binary())})
+        return result.filter(pa.array(np.diff(ends) > 0))
 
     return rows.groupBy("range").applyInArrow(compare, "block int, keys binary").checkpoint()
 
@@ -107,9 +111,26 @@ def repeated_windows(documents: DataFrame, doc_id: str, text: str, method: Metho
         if held:
             yield _rows(np.concatenate(keys), np.concatenate(owners), ranges)
 
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=3).compress
+        for batch in batches:
+            packed = pa.array([pack(value.as_buffer()) for value in batch.column("text").cast(pa.binary())], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("id"), packed, batch.column("block")], names=batch.schema.names)
+
+    def slices(packed: pa.ChunkedArray) -> Iterator[Texts]:
+        unpack = zstandard.ZstdDecompressor().decompress
+        row = 0
+        for batch in packed.chunks:
+            for at in range(0, len(batch), 256):
+                some = pa.array([unpack(value.as_buffer()) for value in batch.slice(at, 256)], pa.large_binary())
+                for part in text_slices(some):
+                    part.first_row += row
+                    yield part
+                row += len(some)
+
     def doubtful(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
         shared = _keys(right)
-        found = [np.empty(0, np.uint64), *(method.doubtful(part, shared) for part in text_slices(left["text"]))]
+        found = [np.empty(0, np.uint64), *(method.doubtful(part, shared) for part in slices(left["text"]))]
         keys = np.concatenate(found)
         return pa.Table.from_batches([_rows(keys[:, None], np.full(len(keys), key[0].as_py()), ranges)])
 
@@ -118,12 +139,13 @@ def repeated_windows(documents: DataFrame, doc_id: str, text: str, method: Metho
     def result(left: pa.Table, right: pa.Table) -> pa.Table:
         shared, parts = _keys(right), []
         ids = left["id"].combine_chunks()
-        for part in text_slices(left["text"]):
+        for part in slices(left["text"]):
             parts.append(pa.table({"id": ids.slice(part.first_row, len(part)), **method.result(part, shared)}))
         return pa.concat_tables(parts) if parts else pa.table({"id": ids})
 
+    packed = texts.mapInArrow(compress, texts.select("id", F.col("text").cast("binary").alias("text"), "block").schema)
     first = _shared(texts.mapInArrow(sample, _KEYS), method, method.width)
-    by_block = texts.groupBy("block")
+    by_block = packed.groupBy("block")
     second = _shared(by_block.cogroup(first.groupBy("block")).applyInArrow(doubtful, _KEYS), method, 1)
     both = first.unionByName(second).groupBy("block")
     return by_block.cogroup(both).applyInArrow(result, schema).withColumnRenamed("id", doc_id)
