@@ -105,7 +105,7 @@ def repeated_windows(documents: DataFrame, doc_id: str, text: str, method: Metho
                 keys.append(found)
                 owners.append(block[part.first_row + row])
                 held += len(found)
-            if held > 2_000_000:
+            if held > 1_000_000:
                 yield _rows(np.concatenate(keys), np.concatenate(owners), ranges)
                 keys, owners, held = [], [], 0
         if held:
