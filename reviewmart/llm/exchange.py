@@ -26,3 +26,19 @@ def by_range(keys: np.ndarray, ranges: int) -> Iterator[tuple[int, np.ndarray]]:
     edges = np.searchsorted(at, np.arange(ranges + 1, dtype=np.uint64))
     for i in np.flatnonzero(np.diff(edges)).tolist():
         yield i, order[edges[i] : edges[i + 1]]
+
+
+def pack_sorted(keys: np.ndarray) -> bytes:
+    """Rows of numbers, ascending by the first. That column is stored as its steps,
+    byte by byte, so that the leading zeros of all steps lie together and compress."""
+    steps = np.diff(keys[:, 0], prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8)
+    return np.ascontiguousarray(steps.T).tobytes() + keys[:, 1:].tobytes()
+
+
+def unpack_sorted(packed: bytes, width: int) -> np.ndarray:
+    """What ``pack_sorted`` was given, in rows of ``width`` numbers."""
+    n = len(packed) // 8 // width
+    steps = np.frombuffer(packed, np.uint8, 8 * n).reshape(8, n)
+    first = np.cumsum(np.ascontiguousarray(steps.T).view(np.uint64).ravel(), dtype=np.uint64)
+    rest = np.frombuffer(packed, np.uint64, n * (width - 1), 8 * n).reshape(n, width - 1)
+    return np.column_stack([first, rest])

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewmart.llm.arrays import Texts, member, text_slices
-from reviewmart.llm.exchange import ranges_for
+from reviewmart.llm.exchange import pack_sorted, ranges_for, unpack_sorted
 from reviewmart.workspace import checkpoint_root
 
 BLOCK_BYTES = 8 << 20
@@ -54,11 +54,11 @@ def _rows(keys: np.ndarray, block: np.ndarray, ranges: int) -> pa.RecordBatch:
     keys, block = keys[order], block[order]
     spare = np.zeros(len(keys), bool)
     spare[2:] = (keys[2:] == keys[:-2]).all(axis=1) & (block[2:] == block[:-2])
-    keys, block = np.ascontiguousarray(keys[~spare]), block[~spare]
+    keys, block = keys[~spare], block[~spare]
     part = (((keys[:, 0] >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)).astype(np.int64)
     start = np.flatnonzero((np.diff(part, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
-    ends = (np.append(start, len(keys)) * 8 * keys.shape[1]).astype(np.int32)
-    packed = pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(ends), pa.py_buffer(keys)])
+    ends = np.append(start, len(keys))
+    packed = pa.array([pack_sorted(keys[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())
     columns = [pa.array(part[start], pa.int32()), pa.array(block[start], pa.int32()), packed]
     return pa.RecordBatch.from_arrays(columns, names=["range", "block", "keys"])
 
@@ -70,7 +70,7 @@ def _shared(rows: DataFrame, method: Method, width: int) -> DataFrame:
     """For each block, what the method tells of its fingerprints after comparing those of all blocks."""
 
     def compare(table: pa.Table) -> pa.Table:
-        batches = [np.frombuffer(x, np.uint64).reshape(-1, width) for x in table["keys"].to_pylist()]
+        batches = [unpack_sorted(x, width) for x in table["keys"].to_pylist()]
         numbers = np.concatenate(batches).ravel()
         told = member(numbers, method.common(batches))
         ends = np.concatenate([[0], np.cumsum(told)])[np.cumsum([0, *(x.size for x in batches)])]

@@ -67,7 +67,8 @@ class SampledSuffixes:
         first = np.flatnonzero(new)
         last = np.append(first[1:], len(least)) - 1
         first, last = first[inside[first]], last[inside[first]]
-        suffix = grams[(least[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)]
+        # Least hashes are small numbers; mixed again they spread over all ranges.
+        suffix = mix(grams[(least[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)])
         return prints, first, last, suffix, mix(prints.spans(first, last + self.window) + np.uint64(1))
 
     def sample(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
