@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Digits with an optional fraction made only of zeros, e.g. "4", " 12 ", "1.0".
-_WHOLE_NUMBER_TEXT = r"^[0-9]+(\.0+)?$"
+_WHOLE_NUMBER_TEXT = r"^[0-9]+(\.0+)?\z"
 
 
 def to_int(c: Column | str, source_type: T.DataType | None = None) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewmart.schemas import WEEKDAYS
 
-_RANGE = r"^([0-9]{1,2}):([0-9]{1,2})-([0-9]{1,2}):([0-9]{1,2})$"
+_RANGE = r"^([0-9]{1,2}):([0-9]{1,2})-([0-9]{1,2}):([0-9]{1,2})\z"
 
 
 def day_open_minutes(text: Column) -> Column:

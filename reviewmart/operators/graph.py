@@ -165,26 +165,20 @@ def pagerank(
     dst: str = "friend_id",
     damping: float = 0.85,
     tol: float = 1e-9,
-    max_iter: int = 200,
 ) -> DataFrame:
     """Stationary PageRank of the directed graph of distinct, non-self edges.
 
     Rank mass of nodes without out-edges is spread evenly over all nodes, so
-    ranks sum to 1. Each iteration is one join of ranks with out-edges and one
-    aggregation by target; the iteration stops when the L1 change falls below
-    ``tol``. Ranks are checkpointed every iteration: each step's plan holds
+    ranks sum to 1. Each iteration is one join of ranks with out-edges, which
+    adaptive execution can split for a node with very many, and one aggregation
+    by target. It ends when the L1 change falls below ``tol``. Ranks are checkpointed every iteration: each step's plan holds
     the previous ranks twice (as senders and as the base of the new ranks), so
     an uncut plan would double in size every step."""
-    spark = edges.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     nodes = edges.select(F.explode(F.array(src, dst)).alias("node")).distinct()
-    # Out-edges are hash-partitioned by source once and checkpointed with that
-    # layout, so each iteration shuffles only the node-sized rank table.
     links = (
         edges.where(F.col(src) != F.col(dst))
         .select(F.col(src).alias("s"), F.col(dst).alias("d"))
         .distinct()
-        .repartition(parts, "s")
         .checkpoint()
     )
     outdeg = links.groupBy("s").agg(F.count(F.lit(1)).alias("out"))
@@ -192,12 +186,13 @@ def pagerank(
         "node", F.coalesce("out", F.lit(0)).alias("out")
     ).checkpoint()
     n = nodes.count()
-    ranks = nodes.select("node", "out", F.lit(1.0 / n).alias("rank"))
-    dangling = (nodes.where(F.col("out") == 0).count()) / n
-    for _ in range(max_iter):
+    ranks = nodes.select("node", "out", F.lit(1.0 / max(n, 1)).alias("rank"))
+    dangling = nodes.where(F.col("out") == 0).count() / max(n, 1)
+    delta = tol if n else 0.0
+    while delta >= tol:
         sending = ranks.where(F.col("out") > 0).select(
             F.col("node").alias("s"), (F.col("rank") / F.col("out")).alias("c")
-        ).repartition(parts, "s")
+        )
         share = links.join(sending, "s").groupBy("d").agg(F.sum("c").alias("inflow"))
         base = (1.0 - damping) / n + damping * dangling / n
         new = ranks.join(share, ranks["node"] == share["d"], "left").select(
@@ -210,8 +205,6 @@ def pagerank(
             F.coalesce(F.sum(F.when(F.col("out") == 0, F.col("rank"))), F.lit(0.0)),
         ).first()
         ranks = new.select("node", "out", "rank")
-        if delta < tol:
-            break
     return ranks.select(F.col("node").alias("user_id"), "rank")
 
 

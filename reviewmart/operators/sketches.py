@@ -6,6 +6,8 @@ the shuffle, so a hot key costs one sketch, not one task holding all its rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,19 +25,23 @@ def heavy_hitters(
     df: DataFrame,
     key: str,
     report_share: float = 0.0075,
-    k: int = 256,
-    max_items_tracked: int = 16384,
+    tracked_per_candidate: int = 64,
 ) -> DataFrame:
     """Keys whose estimated row count exceeds ``report_share`` of all rows.
 
     One global aggregation computes the row count N and a frequent-items
-    sketch together; each task keeps at most ``max_items_tracked`` counters, so
-    the estimate error is a small fraction of N (well under 0.1% of N at the
-    defaults). ``k`` bounds how many candidates are returned and must exceed
-    1 / report_share."""
+    sketch together. At most 1 / ``report_share`` keys can exceed the share, and that
+    many candidates are returned. Each task keeps ``tracked_per_candidate``
+    counters for each of them, at least 16384, so the estimate error is a small
+    fraction of the share. The sketch holds at most a million counters, which
+    bounds the share from below."""
+    candidates = math.ceil(1 / report_share) + 1
+    tracked = max(16384, tracked_per_candidate * candidates)
+    if tracked > 1_000_000:
+        raise ValueError(f"a share of {report_share} needs {tracked} counters; a sketch holds 1000000")
     summary = df.agg(
         F.count(F.lit(1)).alias("n"),
-        F.expr(f"approx_top_k(`{key}`, {k}, {max_items_tracked})").alias("top"),
+        F.expr(f"approx_top_k(`{key}`, {candidates}, {tracked})").alias("top"),
     )
     items = summary.select("n", F.explode("top").alias("t"))
     return items.where(F.col("t.count") > F.col("n") * report_share).select(

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 def letter_terms(text: Column) -> Column:
     """Array of terms; digits, punctuation, spaces and emoji separate terms.
-    Built from code-generated array functions only (no lambda)."""
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}]+", -1), "")
+    Terms are separated before lower-casing, which can turn one letter into a
+    letter and a mark. Built from code-generated functions only (no lambda)."""
+    letters = F.regexp_replace(text, r"[^\p{L}]+", " ")
+    return F.array_remove(F.split(F.lower(letters), " ", -1), "")
 
 
 def term_counts(docs: DataFrame, group_cols: list[str], doc_key: str, text_col: str = "text") -> DataFrame:

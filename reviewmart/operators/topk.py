@@ -48,9 +48,11 @@ def positions_within_groups(df: DataFrame, group_col: str, order_col: str, posit
     several partitions. Each row gets its position inside its (partition,
     group) slice; each slice's offset is the running count of the slices of the
     same group in earlier partitions, computed on a table with one row per
-    slice."""
+    slice. The partitioned rows are checkpointed, as both uses must see the same
+    partitions."""
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(parts, group_col, order_col).withColumn("_part", F.spark_partition_id())
+    ranged = ranged.checkpoint()
     local = Window.partitionBy("_part", group_col).orderBy(order_col)
     with_local = ranged.withColumn("_local", F.row_number().over(local))
     slices = with_local.groupBy("_part", group_col).agg(F.count(F.lit(1)).alias("_size"))

@@ -14,6 +14,7 @@ from reviewmart.functions.hours import weekly_open_minutes
 from reviewmart.operators.categories import first_token
 from reviewmart.plans.warehouse import checkin_table, wide_business_table
 from reviewmart.sources import read_source
+from reviewmart.sources.tables import source_path
 
 
 def profile(df: DataFrame, table_name: str) -> DataFrame:
@@ -44,8 +45,8 @@ def profile(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Profile of every column of the seven raw sources."""
-    frames = [profile(read_source(spark, source_dir, name), name) for name in schemas.SOURCES]
+    """Profile of every column of the seven raw sources, as their files store them."""
+    frames = [profile(spark.read.parquet(source_path(source_dir, name)), name) for name in schemas.SOURCES]
     return reduce(DataFrame.unionByName, frames)
 
 

@@ -85,9 +85,11 @@ def checkin_weekday_hour_profile(spark: SparkSession, source_dir: str) -> DataFr
     """Check-ins per business, weekday and hour of day."""
     pieces = _checkin_pieces(read_source(spark, source_dir, "checkin"))
     ts = parse_timestamp(F.col("token"), accept_t=False, accept_day=False)
-    times = pieces.select("business_id", ts.alias("ts")).where(F.col("ts").isNotNull())
-    return times.groupBy(
-        "business_id", weekday_name("ts").alias("day_of_week"), F.hour("ts").cast("int").alias("hour")
+    # Day and hour are taken from the text: as timestamps, times that a clock
+    # change skips would move to another hour.
+    day, hour = F.to_date(F.substring("token", 1, 10)), F.substring("token", 12, 2).cast("int")
+    return pieces.where(ts.isNotNull()).groupBy(
+        "business_id", weekday_name(day).alias("day_of_week"), hour.alias("hour")
     ).agg(F.count(F.lit(1)).alias("checkins"))
 
 

@@ -12,7 +12,7 @@ from reviewmart.operators.reviews import latest_versions
 from reviewmart.sources import read_source
 from reviewmart.workspace import fresh_dir
 
-_FOUR_DIGITS = r"^[0-9]{4}$"
+_FOUR_DIGITS = r"^[0-9]{4}\z"
 
 
 def conformed_elite_years(elite_year: DataFrame) -> DataFrame:

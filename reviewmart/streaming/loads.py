@@ -37,7 +37,8 @@ def read_stream(
 ) -> DataFrame:
     """A source as a file stream with its declared schema.
 
-    By default the stream is the file ``<name>.parquet`` in ``source_dir``.
+    By default the stream is the dataset ``<name>.parquet`` in ``source_dir``,
+    one file or a folder of files.
     When new data lands as files in a folder of its own, pass that ``folder``:
     every Parquet file in it is read once, new files in later micro-batches,
     at most ``max_files_per_trigger`` per batch."""
@@ -46,7 +47,8 @@ def read_stream(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if folder is not None:
         return reader.parquet(folder.rstrip("/"))
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir.rstrip("/"))
+    # File streams take a folder or a pattern. This pattern matches just the dataset, whichever it is.
+    return reader.parquet(f"{source_dir.rstrip('/')}/{name}.parque[t]")
 
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -77,7 +79,13 @@ def run_available(writer: DataStreamWriter, spark: SparkSession | None = None) -
     query.awaitTermination()
 
 
+def _ensure_table(stream: DataFrame, path: str) -> None:
+    """An empty table with the stream's columns, so that a stream without rows can be read back."""
+    stream.sparkSession.createDataFrame([], stream.schema).write.mode("ignore").parquet(path)
+
+
 def append_to_table(stream: DataFrame, table_path: str, checkpoint: str) -> DataStreamWriter:
+    _ensure_table(stream, table_path)
     return (
         stream.writeStream.format("parquet")
         .option("path", table_path)
@@ -96,6 +104,7 @@ def _write_changes(table_path: str):
 def update_change_table(stream_counts: DataFrame, table_path: str, checkpoint: str) -> DataStreamWriter:
     """Running aggregates in update mode, each batch's new totals written to
     the change table at ``table_path``."""
+    _ensure_table(stream_counts, f"{table_path}/batch=-1")
     return (
         stream_counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
@@ -187,9 +196,9 @@ def update_tip_hourly_counts(
     """Keep tips per business and one-hour window of tip time in the change
     table at ``table_path``; late tips count in their own window."""
     tips = conform_tips(read_stream(spark, source_dir, "tip", folder=folder)).where(F.col("date").isNotNull())
-    counts = tips.groupBy("business_id", F.window("date", "1 hour").alias("w")).agg(
+    counts = tips.groupBy("business_id", F.date_trunc("hour", "date").alias("window_start")).agg(
         F.count(F.lit(1)).alias("tips")
-    ).select("business_id", F.col("w.start").alias("window_start"), "tips")
+    )
     run_available(update_change_table(counts, table_path, checkpoint), spark)
 
 

@@ -233,7 +233,7 @@ def test_top_terms_match_brute_force(spark, small):
     ).fetchall()
     occ, docs = defaultdict(Counter), defaultdict(Counter)
     for stars, text in rows:
-        terms = regex.findall(r"\p{L}+", text.lower())
+        terms = [term.lower() for term in regex.findall(r"\p{L}+", text)]
         occ[stars].update(terms)
         docs[stars].update(set(terms))
     got = reviews.top_review_terms_by_stars(spark, small).collect()
