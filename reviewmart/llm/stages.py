@@ -29,8 +29,9 @@ def drop_toxic(spark: SparkSession, documents: DataFrame, source_dir: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares most shingles."""
-    groups = similar_documents(documents.select("doc_id", "text"))
+    """Keep the document with the smallest id of each group whose members share
+    at least 80 % of their five-word shingles with another."""
+    groups = similar_documents(documents.select("doc_id", "text"), size=5, percent=80)
     others = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").checkpoint()
     return documents.join(others, "doc_id", "left_anti").select(*documents.columns)
 
