@@ -1,7 +1,8 @@
 """Warehouse loads over JDBC: the seven star-schema tables with resumable
-progress, the flat business and check-in tables, appends, and round trips.
+progress and round trips, and loads of a Parquet warehouse: the same seven
+tables, the flat business and check-in tables, and appends.
 
-The target is any JDBC URL. When a job is called without one it creates an
+A relational target is any JDBC URL. When a job is called without one it creates an
 embedded in-memory Derby database for the run; such a database lives inside
 one JVM, so it serves local mode only.
 """
@@ -276,38 +277,37 @@ def warehouse_table_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def fact_append_rerun(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Append the review facts to an existing empty target twice and read the
-    target back: every fact row appears twice."""
-    url = embedded_url("fact_append")
+    """Append the review facts to an existing empty table of the Parquet
+    warehouse twice and read it back: every fact row appears twice."""
+    target = fresh_dir(spark, "faits")
     facts = fact_table(read_source(spark, source_dir, "review"))
-    write_table(facts.limit(0), url, "faits", mode="overwrite")
-    write_table(facts, url, "faits", mode="append")
-    write_table(facts, url, "faits", mode="append")
-    return read_table(spark, url, "faits").select(*facts.columns)
+    facts.limit(0).write.parquet(target)
+    for _ in range(2):
+        facts.write.mode("append").parquet(target)
+    return spark.read.schema(facts.schema).parquet(target)
+
+
+def _stored(table: DataFrame, purpose: str) -> DataFrame:
+    """The table as read back from a new folder of the Parquet warehouse."""
+    folder = fresh_dir(table.sparkSession, purpose)
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
 
 
 def business_checkin_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Combined flat business and check-in table, written to the warehouse
     and read back. Nested attributes and hours are flattened before the write."""
-    url = embedded_url("business_checkin")
     wide = wide_business_table(read_source(spark, source_dir, "business"))
     checkins = checkin_table(read_source(spark, source_dir, "checkin"))
-    combined = business_with_checkins(wide, checkins)
-    write_table(combined, url, "business_checkin_wide", mode="overwrite")
-    return read_table(spark, url, "business_checkin_wide").select(*combined.columns)
+    return _stored(business_with_checkins(wide, checkins), "business-checkin-wide")
 
 
 def checkin_report_from_stored(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the flat business table and the check-in table apart, then join
     the stored tables at report time."""
-    url = embedded_url("checkin_report")
     wide = wide_business_table(read_source(spark, source_dir, "business"))
     checkins = checkin_table(read_source(spark, source_dir, "checkin"))
-    write_table(wide, url, "business_wide", mode="overwrite")
-    write_table(checkins, url, "business_checkin", mode="overwrite")
-    stored_wide = read_table(spark, url, "business_wide").select(*wide.columns)
-    stored_checkins = read_table(spark, url, "business_checkin").select(*checkins.columns)
-    return business_with_checkins(stored_wide, stored_checkins)
+    return business_with_checkins(_stored(wide, "business-wide"), _stored(checkins, "business-checkins"))
 
 
 def checkin_json_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
