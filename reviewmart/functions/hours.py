@@ -10,10 +10,10 @@ from reviewmart.schemas import WEEKDAYS
 _RANGE = r"^([0-9]{1,2}):([0-9]{1,2})-([0-9]{1,2}):([0-9]{1,2})\z"
 
 
-def day_open_minutes(text: Column) -> Column:
-    """Minutes open for one day's range. Close before open runs past midnight;
-    equal ends (``0:0-0:0``) mean open all day. Text that is not a valid range
-    (hours 0-23, minutes 0-59) gives NULL."""
+def day_range(text: Column) -> tuple[Column, Column]:
+    """Minute of the day at which one day's range opens, and minutes open.
+    Close before open runs past midnight; equal ends (``0:0-0:0``) mean open all
+    day. Text that is not a valid range (hours 0-23, minutes 0-59) gives NULLs."""
     parts = [F.regexp_extract(text, _RANGE, i).try_cast("int") for i in range(1, 5)]
     h1, m1, h2, m2 = parts
     valid = (
@@ -27,7 +27,12 @@ def day_open_minutes(text: Column) -> Column:
         .when(end < start, end + 1440 - start)
         .otherwise(F.lit(1440))
     )
-    return F.when(valid, minutes)
+    return F.when(valid, start), F.when(valid, minutes)
+
+
+def day_open_minutes(text: Column) -> Column:
+    """Minutes open for one day's range; NULL if it is not valid."""
+    return day_range(text)[1]
 
 
 def weekly_open_minutes(hours: Column) -> tuple[Column, Column]:

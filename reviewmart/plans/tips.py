@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from reviewmart.functions.casts import to_int
 from reviewmart.functions.dates import parse_day, parse_timestamp, weekday_name
+from reviewmart.functions.hours import day_range
+from reviewmart.schemas import WEEKDAYS
 from reviewmart.sources import read_source
 from reviewmart.workspace import fresh_dir
 
@@ -93,6 +95,40 @@ def checkin_weekday_hour_profile(spark: SparkSession, source_dir: str) -> DataFr
     ).agg(F.count(F.lit(1)).alias("checkins"))
 
 
+def outside_hours(business: DataFrame, checkin: DataFrame) -> DataFrame:
+    """Check-ins per business with readable opening hours, and how many of them
+    fall outside these hours.
+
+    Check-ins are first counted per business and minute of the week, so that the
+    join sees at most 10,080 rows of even the busiest business."""
+    week = 7 * 1440
+    pieces = _checkin_pieces(checkin)
+    pieces = pieces.where(parse_timestamp(F.col("token"), accept_t=False, accept_day=False).isNotNull())
+    minute = (
+        F.weekday(F.substring("token", 1, 10).try_cast("date")) * 1440
+        + F.substring("token", 12, 2).try_cast("int") * 60 + F.substring("token", 15, 2).try_cast("int")
+    )
+    counts = pieces.groupBy("business_id", minute.alias("minute")).agg(F.count(F.lit(1)).alias("n"))
+    readable, is_open = F.col("hours").isNotNull(), F.lit(False)
+    listed = []
+    for i, day in enumerate(WEEKDAYS):
+        start, minutes = day_range(F.col(f"hours.{day}"))
+        readable &= F.col(f"hours.{day}").isNull() | minutes.isNotNull()
+        listed += [(start + i * 1440).alias(f"start_{i}"), minutes.alias(f"minutes_{i}")]
+        is_open |= F.coalesce(F.pmod(F.col("minute") - F.col(f"start_{i}"), F.lit(week)) < F.col(f"minutes_{i}"), F.lit(False))
+    hours = business.where(readable).select("business_id", *listed)
+    zero = F.lit(0).cast("long")
+    return hours.join(counts, "business_id", "left").groupBy("business_id").agg(
+        F.coalesce(F.sum("n"), zero).alias("checkins"),
+        F.coalesce(F.sum(F.when(~is_open, F.col("n"))), zero).alias("outside"),
+    )
+
+
+def checkins_outside_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Businesses whose listed hours may be wrong: check-ins made while they should be closed."""
+    return outside_hours(read_source(spark, source_dir, "business"), read_source(spark, source_dir, "checkin"))
+
+
 # ---------------------------------------------------------------- the same results as DuckDB SQL
 
 _TIP_CONFORM_SELECT = """

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from reviewmart.plans import categories, friends, quality, reviews, tips, users, warehouse
+from reviewmart.plans import categories, friends, history, quality, reviews, tips, users, warehouse
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -44,6 +44,9 @@ CASES = {
     "elite_review_share": (reviews.elite_review_share, reviews.ELITE_REVIEW_SHARE_SQL),
     "review_duplicate_report": (reviews.review_duplicate_report, reviews.REVIEW_DUPLICATE_REPORT_SQL),
     "review_orphan_report": (reviews.review_orphan_report, reviews.REVIEW_ORPHAN_REPORT_SQL),
+    "review_version_history": (history.review_version_history, history.REVIEW_VERSION_HISTORY_SQL),
+    "reviewer_retention": (history.reviewer_retention, history.REVIEWER_RETENTION_SQL),
+    "review_totals_by_region": (history.review_totals_by_region, history.REVIEW_TOTALS_BY_REGION_SQL),
     "elite_year_conform": (users.elite_year_conform, users.ELITE_YEAR_CONFORM_SQL),
     "reviewer_signup_rejects": (users.reviewer_signup_rejects, users.REVIEWER_SIGNUP_REJECTS_SQL),
     "reciprocal_friendships": (friends.reciprocal_friendships, friends.RECIPROCAL_FRIENDSHIPS_SQL),
