@@ -7,8 +7,6 @@ that receives a range works on plain arrays.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 
 #: Keys of one range that a task should get.
@@ -19,15 +17,6 @@ def ranges_for(keys: int) -> int:
     return max(1, keys // RANGE_KEYS)
 
 
-def by_range(keys: np.ndarray, ranges: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each range that has keys, with their positions in ``keys`` in ascending order of key."""
-    order = np.argsort(keys, kind="stable")
-    at = ((keys[order] >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
-    edges = np.searchsorted(at, np.arange(ranges + 1, dtype=np.uint64))
-    for i in np.flatnonzero(np.diff(edges)).tolist():
-        yield i, order[edges[i] : edges[i + 1]]
-
-
 def pack_sorted(keys: np.ndarray) -> bytes:
     """Rows of numbers, ascending by the first. That column is stored as its steps,
     byte by byte, so that the leading zeros of all steps lie together and compress."""
