@@ -6,6 +6,7 @@ import functools
 import os
 import re
 import zlib
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 
@@ -74,28 +75,56 @@ def tokenizer_at(path: str) -> CachedTokenizer:
     return CachedTokenizer(path)
 
 
-def _fillings(room: int, counts: np.ndarray, most: int = 24) -> list[tuple[int, ...]]:
-    """Fillings of ``room`` with lengths that are left, fullest first. Each takes
-    one of the largest lengths that fit and then always the largest that still
-    fits, so no other filling with the same first length dominates it."""
-    at = np.where(counts[: room + 1] > 0, np.arange(room + 1), 0)
-    largest = np.maximum.accumulate(at)
-    first, found = int(largest[room]), {}
-    while first and len(found) < most:
-        filling, left, used = [first], room - first, Counter([first])
-        while left and (length := int(largest[left])):
-            while length and used[length] >= counts[length]:
-                length = int(largest[length - 1])
-            if not length:
-                break
-            filling.append(length)
-            used[length] += 1
-            left -= length
-        found[tuple(filling)] = left
-        if not left:
-            break
-        first = int(largest[first - 1])
-    return sorted(found, key=lambda f: (found[f], len(f))) or [()]
+def _fillings(room: int, counts: np.ndarray) -> Iterator[tuple[int, ...] | None]:
+    """Every undominated filling of ``room`` with lengths that are left, fullest
+    first, and of equally full ones those with the largest lengths first. A
+    filling is dominated if one of its lengths, or an empty place, has room for
+    a larger length that is left. None stands for each of those, so that the
+    caller can stop in a long run of them."""
+    lengths = np.flatnonzero(counts[: room + 1]).tolist()
+    left = {n: int(counts[n]) for n in lengths}
+    sums = [1]  # bit n of sums[i] tells whether some of lengths[:i] add up to n
+    for n in lengths:
+        reached, rest, step = sums[-1], min(left[n], room // n), 1
+        while rest:
+            step = min(step, rest)
+            reached |= reached << step * n
+            rest, step = rest - step, 2 * step
+        sums.append(reached & (2 << room) - 1)
+
+    def exactly(total: int, among: int) -> Iterator[tuple[int, ...]]:
+        if not total:
+            yield ()
+        at = min(among, bisect_right(lengths, total))
+        while total and at and sums[at] >> total & 1:
+            at -= 1
+            n = lengths[at]
+            for times in range(min(left[n], total // n), 0, -1):
+                if sums[at] >> total - times * n & 1:
+                    for rest in exactly(total - times * n, at):
+                        yield (n,) * times + rest
+
+    for total in range(room, -1, -1):
+        if sums[-1] >> total & 1:
+            for filling in exactly(total, len(lengths)):
+                larger = (m for n in {0, *filling} for m in range(n + 1, n + room - total + 1))
+                yield None if any(left.get(m, 0) > filling.count(m) for m in larger) else filling
+
+
+def _options(top: int, size: int, counts: np.ndarray) -> Iterator[tuple[tuple[int, ...], int]]:
+    """Patterns with the length ``top``, each as often as possible, then half as
+    often, down to once. Dominated ones come as an empty pattern, 0 times."""
+    left = counts.copy()
+    left[top] -= 1
+    for filling in _fillings(size - top, left):
+        if filling is None:
+            yield (), 0
+            continue
+        pattern = (top, *filling)
+        times = min(int(counts[length]) // n for length, n in Counter(pattern).items())
+        while times:
+            yield pattern, times
+            times //= 2
 
 
 def best_packing(counts: np.ndarray, nodes: int = 20_000) -> list[tuple[tuple[int, ...], int]]:
@@ -106,8 +135,9 @@ def best_packing(counts: np.ndarray, nodes: int = 20_000) -> list[tuple[tuple[in
     undominated fillings in turn, best fit first, so that the first solution is a
     best-fit packing. A branch ends when its waste leaves no room for a better
     solution than the best so far. The search stops when the best one meets the
-    lower bound, or after ``nodes`` steps. Equal bins are filled together, so the
-    work depends on the number of different lengths and not on that of items."""
+    lower bound, or after ``nodes`` steps; only then may a better one be missed.
+    Equal bins are filled together, so the work depends on the number of
+    different lengths and not on that of items."""
     size = len(counts) - 1
     total = int((counts * np.arange(size + 1)).sum())
     bound = max(-(-total // size), int(counts[size // 2 + 1 :].sum()))
@@ -115,7 +145,7 @@ def best_packing(counts: np.ndarray, nodes: int = 20_000) -> list[tuple[tuple[in
     fewest, left = np.inf, counts.astype(np.int64).copy()
     left[0] = 0
     chosen: list[tuple[tuple[int, ...], int]] = []
-    choices: list[list[tuple[int, ...]]] = []
+    choices: list[Iterator[tuple[tuple[int, ...], int]]] = []
     bins = waste = 0
     while True:
         steps_left = nodes > 0 or fewest == np.inf
@@ -125,14 +155,15 @@ def best_packing(counts: np.ndarray, nodes: int = 20_000) -> list[tuple[tuple[in
         if fewest <= bound or not steps_left:
             return best
         if len(present) and waste <= (fewest - 1) * size - total:
-            top = int(present[-1])
-            left[top] -= 1
-            options = [(top, *filling) for filling in _fillings(size - top, left)]
-            left[top] += 1
-            choices.append(options[: 24 if fewest < np.inf else 1] if len(choices) > 400 else options)
+            choices.append(_options(int(present[-1]), size, left))
         else:
-            choices.append([])
-        while not choices[-1]:
+            choices.append(iter(()))
+        while not (option := next(choices[-1], None)) or not option[1]:
+            if option:
+                nodes -= 1
+                if nodes <= 0 and fewest < np.inf:
+                    return best
+                continue
             choices.pop()
             if not choices:
                 return best
@@ -141,11 +172,10 @@ def best_packing(counts: np.ndarray, nodes: int = 20_000) -> list[tuple[tuple[in
                 left[length] += times
             bins -= times
             waste -= times * (size - sum(pattern))
-        pattern = choices[-1].pop(0)
-        times = min(int(left[length]) // n for length, n in Counter(pattern).items())
+        pattern, times = option
         for length in pattern:
             left[length] -= times
-        chosen.append((pattern, times))
+        chosen.append(option)
         bins += times
         waste += times * (size - sum(pattern))
         nodes -= 1

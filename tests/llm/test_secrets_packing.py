@@ -29,3 +29,9 @@ def test_packing_uses_every_item_once():
             np.add.at(used, list(pattern), times)
         assert (used == counts).all()
     assert best_packing(np.zeros(101, int)) == []
+
+
+def test_packing_tries_fillings_of_small_lengths_alone():
+    counts = np.zeros(1025, int)
+    counts[[600, 200, 106]] = 100, 100, 400  # 600 + 4 * 106 in 100 bins and 5 * 200 in 20
+    assert sum(times for _, times in best_packing(counts)) == 120
