@@ -49,6 +49,7 @@ def redact_secrets(spark: SparkSession, documents: DataFrame, source_dir: str) -
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:
-    """Place every document in training sequences of 1024 tokens."""
+    """Place every document in training sequences of 1024 tokens. Each piece has
+    its token ids in ``ids``, as little-endian 32-bit integers."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack(token_pieces(documents, tokenizer))
+    return pack(token_pieces(documents, tokenizer, keep_ids=True))
