@@ -30,10 +30,14 @@ def drop_toxic(spark: SparkSession, documents: DataFrame, source_dir: str) -> Da
 
 def keep_one_of_similar(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group whose members share
-    at least 80 % of their five-word shingles with another."""
-    groups = similar_documents(documents.select("doc_id", "text"), size=5, percent=80)
-    others = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").checkpoint()
-    return documents.join(others, "doc_id", "left_anti").select(*documents.columns)
+    at least 80 % of their five-word shingles with another. Of rows that repeat
+    both id and text one stays."""
+    groups = similar_documents(documents.select("doc_id", "text"), size=5, percent=80).checkpoint()
+    first = F.col("doc_id") == F.col("component_id")
+    repeated = groups.where(first).groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
+    kept = documents.join(groups.where(~first).select("doc_id"), "doc_id", "left_anti").select(*documents.columns)
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*documents.columns)
 
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:

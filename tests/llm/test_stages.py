@@ -17,3 +17,11 @@ def test_packed_pieces_hold_the_text(spark, tmp_path, monkeypatch):
         assert len(row.ids) == 4 * row.length
         ids[row.doc_id] += row.ids
     assert {i: tokenizer.decode(np.frombuffer(x, "<u4")[:-1].tolist()) for i, x in ids.items()} == texts
+
+
+def test_one_of_repeated_rows_stays(spark):
+    text = " ".join(f"w{i}" for i in range(30))
+    rows = [(1, text), (1, text), (2, text), (3, "other words"), (None, "a"), (None, "b")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = stages.keep_one_of_similar(spark, documents, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "a"), (0, "b"), (1, text), (3, "other words")]
