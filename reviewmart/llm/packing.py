@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import functools
-import os
-import re
 import zlib
 from bisect import bisect_right
 from collections import Counter
@@ -17,64 +14,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reviewmart.llm.arrays import text_slices
 from reviewmart.llm.columns import add_columns
+from reviewmart.llm.tokens import byte_tokens, ragged
 from reviewmart.workspace import checkpoint_root
 
-#: A space between two spaces, or at the end after one: there a text can't be cut before tokenising.
-_UNSAFE = re.compile(r"\s (?:\s|\Z)")
-_SPACE_OR_SPECIAL = re.compile(r"\s|<\|")
-_CACHE_ENTRIES = 1_000_000
-
-
-class CachedTokenizer:
-    """Token ids of texts as little-endian 32-bit integers.
-
-    Byte-level BPE starts a new piece at a space that follows a word, so ids of
-    a text are those of its space-separated parts, one after another. Parts are
-    tokenised once and kept. Texts in which spaces meet other white space are
-    tokenised whole."""
-
-    def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self._tokenizer, self._known = Tokenizer.from_file(path), {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def _learn(self, new: list[str]) -> None:
-        """Tokenise parts with a space before each. Those of plain words go in one
-        text, a line each, as one call for each part would take most of the time."""
-        plain = [part for part in new if part and not _SPACE_OR_SPECIAL.search(part)]
-        if plain:
-            (line_end,) = np.frombuffer(self._encode(["\n"])[0], "<u4")
-            ids = np.frombuffer(self._encode(["\n".join([" " + part for part in plain])])[0], "<u4")
-            ends = np.append(np.flatnonzero(ids == line_end), len(ids)).tolist()
-            raw, start = ids.tobytes(), 0
-            for part, end in zip(plain, ends, strict=True):
-                self._known[part] = raw[4 * start : 4 * end]
-                start = end + 1
-        rest = [part for part in new if part not in self._known]
-        self._known.update(zip(rest, self._encode([" " + part for part in rest]), strict=True))
-
-    def ids(self, texts: list[str]) -> Iterator[bytes]:
-        if len(self._known) > _CACHE_ENTRIES:
-            self._known.clear()
-        parts = [None if _UNSAFE.search(text) else text.split(" ") for text in texts]
-        self._learn(list({part for row in parts if row for part in row[1:]} - self._known.keys()))
-        heads = iter(self._encode([row[0] if row else text for text, row in zip(texts, parts, strict=True)]))
-        for row in parts:
-            yield next(heads) + (b"".join(map(self._known.__getitem__, row[1:])) if row else b"")
-
-
-@functools.cache
-def tokenizer_at(path: str) -> CachedTokenizer:
-    """One tokenizer for all tasks of a Python worker, with what it has kept."""
-    return CachedTokenizer(path)
-
-
 def _fillings(room: int, counts: np.ndarray) -> Iterator[tuple[int, ...] | None]:
     """Every undominated filling of ``room`` with lengths that are left, fullest
     first, and of equally full ones those with the largest lengths first. A
@@ -127,32 +71,51 @@ def _options(top: int, size: int, counts: np.ndarray) -> Iterator[tuple[tuple[in
             times //= 2
 
 
+def best_fit(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
+    """Fill bins as ``best_packing`` does, by putting each item, largest first,
+    into the fullest bin that has room for it. Equal items and bins go together."""
+    size = len(counts) - 1
+    bins: dict[int, list[tuple[tuple[int, ...], int]]] = {size: []}  # by room left
+    for length in np.flatnonzero(counts[1:])[::-1] + 1:
+        length, items = int(length), int(counts[length])
+        while items:
+            room = min((r for r, some in bins.items() if r >= length and some), default=size)
+            pattern, times = bins[room].pop() if bins[room] else ((), items)
+            each = min(room // length, items)
+            filled = min(times, items // each)
+            if times > filled and pattern:
+                bins[room].append((pattern, times - filled))
+            bins.setdefault(room - each * length, []).append((pattern + (length,) * each, filled))
+            items -= filled * each
+    return [some for group in bins.values() for some in group]
+
+
 def best_packing(counts: np.ndarray, nodes: int = 20_000) -> list[tuple[tuple[int, ...], int]]:
     """Fill bins of ``len(counts) - 1`` with ``counts[n]`` items of each length n.
 
     Returns patterns of lengths and how many bins have each. This is bin
     completion, a branch-and-bound search: the largest item left gets each of its
-    undominated fillings in turn, best fit first, so that the first solution is a
-    best-fit packing. A branch ends when its waste leaves no room for a better
-    solution than the best so far. The search stops when the best one meets the
-    lower bound, or after ``nodes`` steps; only then may a better one be missed.
-    Equal bins are filled together, so the work depends on the number of
-    different lengths and not on that of items."""
+    undominated fillings in turn, fullest first. The best solution so far is at
+    first a best-fit packing, so the result never needs more bins than that. A
+    branch ends when its waste leaves no room for a better solution. The search
+    stops when the best one meets the lower bound, or after ``nodes`` steps; only
+    then may a better one be missed. Equal bins are filled together, so the work
+    depends on the number of different lengths and not on that of items."""
     size = len(counts) - 1
     total = int((counts * np.arange(size + 1)).sum())
     bound = max(-(-total // size), int(counts[size // 2 + 1 :].sum()))
-    best: list[tuple[tuple[int, ...], int]] = []
-    fewest, left = np.inf, counts.astype(np.int64).copy()
+    left = counts.astype(np.int64)
     left[0] = 0
+    best = best_fit(left)
+    fewest = sum(times for _, times in best)
     chosen: list[tuple[tuple[int, ...], int]] = []
     choices: list[Iterator[tuple[tuple[int, ...], int]]] = []
     bins = waste = 0
     while True:
-        steps_left = nodes > 0 or fewest == np.inf
         present = np.flatnonzero(left)
         if not len(present) and bins < fewest:
             best, fewest = list(chosen), bins
-        if fewest <= bound or not steps_left:
+        if fewest <= bound or nodes <= 0:
             return best
         if len(present) and waste <= (fewest - 1) * size - total:
             choices.append(_options(int(present[-1]), size, left))
@@ -161,7 +124,7 @@ def best_packing(counts: np.ndarray, nodes: int = 20_000) -> list[tuple[tuple[in
         while not (option := next(choices[-1], None)) or not option[1]:
             if option:
                 nodes -= 1
-                if nodes <= 0 and fewest < np.inf:
+                if nodes <= 0:
                     return best
                 continue
             choices.pop()
@@ -195,31 +158,35 @@ def token_pieces(
     kind = documents.schema[doc_id].dataType.simpleString()
     schema = f"`{doc_id}` {kind}, piece int, start long, length int, ids_crc32 long, _part int, _rank long"
     schema += ", ids binary" if keep_ids else ""
-    end, names = np.array([end_id], "<u4").tobytes(), StructType.fromDDL(schema).names
+    names = StructType.fromDDL(schema).names
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, seen = tokenizer_at(tokenizer), TaskContext.get().partitionId(), [0] * (length + 1)
+        table, part, seen = byte_tokens(tokenizer), TaskContext.get().partitionId(), np.zeros(length + 1, np.int64)
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                some = batch.slice(at, 256)
-                texts = [value or "" for value in some.column(1).to_pylist()]
-                rows, owner = [], []
-                for row, ids in enumerate(encoder.ids(texts)):
-                    ids += end
-                    start, total = 0, len(ids) // 4
-                    stop = (total - 1) % length + 1
-                    piece = 0
-                    while start < total:
-                        chunk = ids[4 * start : 4 * stop]
-                        n = stop - start
-                        value = (piece, start, n, zlib.crc32(chunk), part, seen[n])
-                        rows.append((*value, chunk) if keep_ids else value)
-                        owner.append(row)
-                        seen[n] += 1
-                        start, stop, piece = stop, stop + length, piece + 1
-                columns = [some.column(0).take(pa.array(owner, pa.int64()))]
-                kinds = [pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
-                columns += [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=False)]
+            for texts in text_slices(batch.column(1)):
+                ids, first = table.ids(texts)
+                ids = np.insert(ids, first[1:], end_id).astype("<u4")
+                first = first + np.arange(len(first))
+                total = np.diff(first)
+                pieces = -(-total // length)
+                owner = np.repeat(np.arange(len(texts)), pieces)
+                piece = ragged(np.zeros_like(pieces), pieces)
+                stop = total[owner] - (pieces[owner] - 1 - piece) * length
+                start = np.maximum(stop - length, 0)
+                size, base = stop - start, first[owner]
+                order = np.argsort(size, kind="stable")
+                rank = np.empty_like(order)
+                rank[order] = np.arange(len(order)) - np.searchsorted(size[order], size[order])
+                rank += seen[size]
+                seen += np.bincount(size, minlength=length + 1)
+                raw = memoryview(ids.tobytes())
+                chunks = [raw[4 * a : 4 * b] for a, b in zip((base + start).tolist(), (base + stop).tolist(), strict=True)]
+                columns = [
+                    batch.column(0).take(pa.array(texts.first_row + owner)), pa.array(piece, pa.int32()), pa.array(start),
+                    pa.array(size, pa.int32()), pa.array(map(zlib.crc32, chunks), pa.int64()),
+                    pa.array(np.full(len(size), part, np.int32)), pa.array(rank),
+                ]
+                columns += [pa.array(map(bytes, chunks), pa.binary())] if keep_ids else []
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return documents.select(doc_id, text).mapInArrow(cut, schema)

@@ -7,15 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewmart.llm.alignment import align_tokens, link_counts, score_links
 from reviewmart.llm.decontaminate import mark_benchmark_overlap
 from reviewmart.llm.packing import pack, token_pieces
 from reviewmart.llm.passages import remove_repeated_passages
+from reviewmart.llm.periodic import collapse_runs
 from reviewmart.llm.quality import fit_quality, score_quality
 from reviewmart.llm.samples import labelled_sample
 from reviewmart.llm.secrets import find_secrets, fit_tagger_on
 from reviewmart.llm.similar_documents import similar_documents
 from reviewmart.llm.similar_vectors import similar_vectors
 from reviewmart.llm.substrings import remove_repeated_substrings
+from reviewmart.llm.token_files import read_token_files, write_token_files
 from reviewmart.llm.toxicity import fit_toxicity, score_toxicity
 from reviewmart.llm.warc import read_archives, write_archives
 from reviewmart.sources.tables import source_path
@@ -58,10 +61,14 @@ def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document in training sequences of 1024 tokens: per piece its place in document and sequence."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    packed = pack(token_pieces(_read(spark, source_dir, "documents", "doc_id", "text"), tokenizer))
+    documents = _read(spark, source_dir, "documents", "doc_id", "text")
+    packed = pack(token_pieces(documents, _tokenizer("byte_bpe_50k.json")))
     return packed.select(
         "doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids_crc32", "sequence_id", "offset"
     )
@@ -138,3 +145,39 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
         F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"),
         "record_type", page("refers_to").alias("refers_to"),
     )
+
+
+def periodic_runs(documents: DataFrame) -> DataFrame:
+    """Per document: its runs of repeated words, the longest of them, and digests
+    of all runs and of the text with each run cut to one period."""
+    found = collapse_runs(documents.select("doc_id", "text"))
+    longest = F.expr("array_min(transform(runs, r -> struct(-r.length, r.start, r.period, r.length)))")
+    listed = F.expr("array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')")
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"),
+        F.col("longest.start").alias("start"), F.col("longest.length").alias("length"), F.col("longest.period").alias("period"),
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def stored_token_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document tokenised, stored as sequences of equal length and read back:
+    per document where its tokens lie, and a checksum of their ids."""
+    folder = fresh_dir(spark, "token-files")
+    write_token_files(_read(spark, source_dir, "documents", "doc_id", "text"), folder, _tokenizer("byte_bpe_50k.json"))
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: how the tokens of two tokenizers correspond, and how common
+    these correspondences are in all documents."""
+    documents = _read(spark, source_dir, "documents", "doc_id", "text")
+    aligned = align_tokens(documents, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    folder = fresh_dir(spark, "aligned-tokens")
+    aligned.withColumn("groups_sha256", digest).drop("text", "groups").write.option("compression", "zstd").parquet(folder)
+    aligned = spark.read.parquet(folder)
+    return score_links(aligned, link_counts(aligned)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
