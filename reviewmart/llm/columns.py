@@ -11,6 +11,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+#: Bytes of a batch that functions of ``add_columns`` get at once, more only for a single row.
+LOT_BYTES = 4 << 20
+
+
+def lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of about ``LOT_BYTES``, so that what is computed from
+    them stays small even where a result is many times as long as its text."""
+    for batch in batches:
+        rows = max(1, len(batch) * LOT_BYTES // max(1, batch.nbytes))
+        for at in range(0, max(1, len(batch)), rows):
+            yield batch.slice(at, rows)
+
+
 def add_columns(
     rows: DataFrame, added: str, compute: Callable[[], Callable[[pa.RecordBatch], dict[str, object]]]
 ) -> DataFrame:
@@ -27,7 +40,7 @@ def add_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = compute()
-        for batch in batches:
+        for batch in lots(batches):
             values = function(batch)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(name) for name in names), *(_typed(values[f.name], f.type) for f in types)],

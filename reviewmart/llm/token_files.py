@@ -21,11 +21,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, LongType, StructType
 
 from reviewmart.llm.arrays import text_slices
+from reviewmart.llm.columns import lots
 from reviewmart.llm.storage import file_system
 from reviewmart.llm.tokens import byte_tokens
 
-#: Marks in ``mask``: 0 stands after the last token of a file.
-TOKEN, DOCUMENT_END = 1, 2
 _MANIFEST = "manifest.json"
 _BATCH_TOKENS = 1 << 20
 
@@ -63,45 +62,43 @@ class SequenceWriter(DataSourceArrowWriter):
         id_type = pa.uint16() if table.size <= 1 << 16 else pa.uint32()
         doc_type = to_arrow_schema(self.doc_id).field(0).type
         schema = pa.schema({
-            "ids": pa.list_(id_type, length), "mask": pa.list_(pa.uint8(), length), "documents": pa.list_(doc_type),
+            "ids": pa.list_(id_type, length), "mask": pa.list_(pa.bool_(), length), "documents": pa.list_(doc_type),
+            "ends": pa.list_(pa.int32()),
         })
-        ids, mask, documents = np.empty(0, id_type.to_pandas_dtype()), np.empty(0, np.uint8), []
+        ids, ends, documents = np.empty(0, id_type.to_pandas_dtype()), np.empty(0, np.int64), []
         tokens = 0
 
         def rows(n: int) -> pa.RecordBatch:
             """The first n sequences of what is held, each with the documents that end in it."""
-            nonlocal ids, mask, documents
-            here, marks = ids[: n * length], mask[: n * length]
-            ends = np.cumsum((marks == DOCUMENT_END).reshape(n, length).sum(axis=1, dtype=np.int32), dtype=np.int32)
+            nonlocal ids, ends, documents
+            size = n * length
+            here, shown = np.pad(ids[:size], (0, max(0, size - len(ids)))), np.arange(size) < len(ids)
+            until = np.searchsorted(ends, np.arange(n + 1) * length, "right").astype(np.int32)
             held = pa.concat_arrays(documents) if documents else pa.array([], doc_type)
+            done = ends[: until[-1]]
             columns = [
                 pa.FixedSizeListArray.from_arrays(pa.array(here), length),
-                pa.FixedSizeListArray.from_arrays(pa.array(marks), length),
-                pa.ListArray.from_arrays(pa.array(np.append(np.int32(0), ends)), held.slice(0, int(ends[-1]))),
+                pa.FixedSizeListArray.from_arrays(pa.array(shown), length),
+                pa.ListArray.from_arrays(pa.array(until), held.slice(0, len(done))),
+                pa.ListArray.from_arrays(pa.array(until), pa.array(((done - 1) % length + 1).astype(np.int32))),
             ]
-            ids, mask, documents = ids[n * length :], mask[n * length :], [held.slice(int(ends[-1]))]
+            ids, ends, documents = ids[size:], ends[len(done) :] - size, [held.slice(len(done))]
             return pa.RecordBatch.from_arrays(columns, schema=schema)
 
         system.create_dir(path.rpartition("/")[0], recursive=True)
         with system.open_output_stream(path) as sink, pa.ipc.new_stream(sink, schema) as file:
-            for batch in iterator:
+            for batch in lots(iterator):
                 documents.append(batch.column(0).cast(doc_type))
-                new_ids, new_mask = [ids], [mask]
                 for texts in text_slices(batch.column(1)):
                     found, first = table.ids(texts)
-                    new_ids.append(np.insert(found, first[1:], self.end_id).astype(ids.dtype))
-                    marks = np.full(len(new_ids[-1]), TOKEN, np.uint8)
-                    marks[first[1:] + np.arange(len(texts))] = DOCUMENT_END
-                    new_mask.append(marks)
-                ids, mask = np.concatenate(new_ids), np.concatenate(new_mask)
-                tokens += sum(map(len, new_ids[1:]))
-                while len(ids) >= max(_BATCH_TOKENS, length):
-                    file.write_batch(rows(max(1, _BATCH_TOKENS // length)))
+                    found = np.insert(found, first[1:], self.end_id).astype(ids.dtype)
+                    ends = np.append(ends, len(ids) + first[1:] + np.arange(1, len(first)))
+                    ids = np.append(ids, found)
+                    tokens += len(found)
+                if len(ids) >= max(_BATCH_TOKENS, length):
+                    file.write_batch(rows(len(ids) // length))
             if len(ids):
-                n = -(-len(ids) // length)
-                ids = np.pad(ids, (0, n * length - len(ids)))
-                mask = np.pad(mask, (0, n * length - len(mask)))
-                file.write_batch(rows(n))
+                file.write_batch(rows(-(-len(ids) // length)))
         return WrittenFile(TaskContext.get().partitionId(), name, tokens)
 
     def commit(self, messages: list[WrittenFile | None]) -> None:
@@ -144,9 +141,9 @@ class SequenceReader(DataSourceReader):
         start, begun = partition.start, []
         with system.open_input_file(path) as source, pa.ipc.open_stream(source) as file:
             for batch in file:
-                ids, mask = (batch.column(c).flatten().to_numpy(zero_copy_only=True) for c in ("ids", "mask"))
-                ids = ids.astype("<u4")[: np.searchsorted(mask == 0, True)]
-                ends = np.flatnonzero(mask == DOCUMENT_END) + 1
+                ids = batch.column("ids").flatten().to_numpy()[: batch.column("mask").flatten().true_count].astype("<u4")
+                row = batch.column("ends").value_parent_indices().to_numpy()
+                ends = row * len(batch.column("ids")[0]) + batch.column("ends").flatten().to_numpy()
                 if not len(ends):
                     begun.append(ids)
                     continue
@@ -195,8 +192,8 @@ def write_token_files(
     a file is filled up. Null texts count as empty and give the end token alone.
 
     Each sequence has its ``ids`` in 16 bits where the vocabulary allows it, else
-    in 32, a ``mask`` that marks tokens by 1, each document's last token by 2 and
-    filling by 0, and the ids of the ``documents`` that end in it."""
+    in 32, a ``mask`` that is false for filling, the ids of the ``documents`` that
+    end in it, and how many of its tokens come before the ``ends`` of these."""
     spark = documents.sparkSession
     spark.dataSource.register(TokenSequences)
     rows = documents.select(F.col(doc_id), F.coalesce(text, F.lit("")).alias("text"))
@@ -215,22 +212,19 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 class Sequences:
     """The sequences of one local file, mapped into memory. ``file[i]`` gives the
-    ids and the mask of one as views, without reading the others."""
+    ids and the mask of one as views, without reading the others. A mask is an
+    Arrow array, since it takes one bit a token."""
 
     def __init__(self, path: str):
-        batches = pa.ipc.open_stream(pa.memory_map(path)).read_all().to_batches()
-        self._parts = [
-            tuple(b.column(c).flatten().to_numpy(zero_copy_only=True).reshape(len(b), -1) for c in ("ids", "mask"))
-            for b in batches
-        ]
-        self._first = np.cumsum([0, *map(len, batches)])
+        self._batches = pa.ipc.open_stream(pa.memory_map(path)).read_all().to_batches()
+        self._first = np.cumsum([0, *map(len, self._batches)])
 
     def __len__(self) -> int:
         return int(self._first[-1])
 
-    def __getitem__(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+    def __getitem__(self, i: int) -> tuple[np.ndarray, pa.BooleanArray]:
         if not 0 <= i < len(self):
             raise IndexError(i)
         part = int(np.searchsorted(self._first, i, "right")) - 1
-        ids, mask = self._parts[part]
-        return ids[i - self._first[part]], mask[i - self._first[part]]
+        ids, mask = (self._batches[part].column(c)[i - self._first[part]].values for c in ("ids", "mask"))
+        return ids.to_numpy(zero_copy_only=True), mask

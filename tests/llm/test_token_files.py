@@ -68,7 +68,7 @@ def test_round_trip(spark, tmp_path):
         for i in range(len(sequences)):
             ids, mask = sequences[i]
             assert len(ids) == len(mask) == 64 and not ids.flags.owndata
-            held += ids[mask > 0].tolist()
+            held += ids[mask.to_numpy(zero_copy_only=False)].tolist()
     assert held == [i for row in found for i in np.frombuffer(row.ids, "<u4").tolist()]
 
 
