@@ -8,9 +8,12 @@ from pyarrow import fs
 SCHEMES = {"s3a": "s3", "s3n": "s3", "abfss": "abfs", "wasbs": "abfs"}
 
 
+def arrow_uri(path: str) -> str:
+    """The address under which pyarrow knows what Spark calls ``path``."""
+    scheme, colon, rest = path.partition(":/")
+    return f"{SCHEMES.get(scheme, scheme)}{colon}{rest}"
+
+
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
     """The storage that a path lies in, and the path there."""
-    scheme, colon, rest = path.partition(":/")
-    if not colon:
-        return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(f"{SCHEMES.get(scheme, scheme)}:/{rest}")
+    return fs.FileSystem.from_uri(arrow_uri(path)) if ":/" in path else (fs.LocalFileSystem(), path)

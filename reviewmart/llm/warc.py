@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import gzip
 import io
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition, IsNotNull
+from pyspark.sql.datasource import (
+    DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, In, InputPartition, IsNotNull, WriterCommitMessage,
+)
 from pyspark.sql.types import StructType
 
+from reviewmart.llm.storage import file_system
+
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _LINE = "\r\n"
 
@@ -34,7 +41,7 @@ def write_archives(
     the largest id is stored as a response. The others become revisits that name
     it and hold no payload. Null payloads count as empty. A record's id is
     ``urn:page:`` and the page's; the full payload's length is kept in a header of
-    its own. Records are text, so Spark writes them to any storage it knows."""
+    its own. Each record is a gzip member, as readers of web archives expect."""
     rows = pages.select(
         F.col(page_id).alias("id"), F.regexp_replace(F.coalesce(url, F.lit("")), r"\s", "%20").alias("url"),
         F.coalesce(html, F.lit("")).alias("html"),
@@ -60,13 +67,32 @@ def write_archives(
         F.when(revisit, again).otherwise(F.lit("")),
         header("Content-Type", "text/html"),
         header("Content-Length", F.octet_length(body)),
-        F.lit(_LINE), body,
+        F.lit(_LINE), body, F.lit(_LINE * 2),
     )
-    rows.select(record.alias("value")).write.option("lineSep", _LINE * 2).text(folder)
+    pages.sparkSession.dataSource.register(WarcDataSource)
+    rows.select(record.alias("record")).write.format("warc").mode("append").save(folder)
+
+
+class WarcWriter(DataSourceArrowWriter):
+    """Writes whole records, one compressed archive for each task.
+
+    An archive gets its final name when it is complete, the same for each attempt
+    at a task. What a lost task leaves behind starts with ``_`` and isn't read."""
 
+    def __init__(self, folder: str):
+        self.folder = folder.rstrip("/")
 
-def _open(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path) if ":/" in path else (fs.LocalFileSystem(), path)
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> WriterCommitMessage:
+        system, folder = file_system(self.folder)
+        name = f"part-{TaskContext.get().partitionId():06d}.warc.gz"
+        system.create_dir(folder, recursive=True)
+        unfinished = f"{folder}/_{uuid.uuid4().hex}-{name}"
+        with system.open_output_stream(unfinished, compression=None) as sink:
+            for batch in iterator:
+                for record in batch.column(0):
+                    sink.write(gzip.compress(record.as_buffer(), compresslevel=5, mtime=0))
+        system.move(unfinished, f"{folder}/{name}")
+        return WriterCommitMessage()
 
 
 @dataclass
@@ -99,6 +125,12 @@ def records(stream: io.BufferedReader, wanted: list[tuple[str, frozenset[str]]],
             yield headers
 
 
+def _unpacked(stream: io.BufferedReader) -> io.BufferedReader:
+    """The content of an archive, which may be compressed, whatever its name."""
+    packed = stream.peek(2)[:2] == b"\x1f\x8b"
+    return io.BufferedReader(gzip.GzipFile(fileobj=stream), 1 << 20) if packed else stream
+
+
 class WarcReader(DataSourceReader):
     def __init__(self, path: str, schema: StructType):
         self.path, self.columns, self.wanted = path, schema.names, []
@@ -115,7 +147,7 @@ class WarcReader(DataSourceReader):
                 yield item
 
     def partitions(self) -> list[Archive]:
-        system, path = _open(self.path)
+        system, path = file_system(self.path)
         found = system.get_file_info(fs.FileSelector(path, recursive=True))
         prefix = self.path[: self.path.index(path)] if path in self.path else ""
         return [
@@ -126,9 +158,9 @@ class WarcReader(DataSourceReader):
     def read(self, partition: Archive) -> Iterator[pa.RecordBatch]:
         if not partition.path:
             return
-        system, path = _open(partition.path)
+        system, path = file_system(partition.path)
         rows, held = [], 0
-        with io.BufferedReader(system.open_input_file(path), 1 << 20) as stream:
+        with _unpacked(io.BufferedReader(system.open_input_file(path), 1 << 20)) as stream:
             for record in records(stream, self.wanted, "payload" in self.columns):
                 rows.append([record.get(HEADERS.get(name, name)) for name in self.columns])
                 held += len(record.get("payload", b"")) + 500
@@ -145,7 +177,7 @@ class WarcReader(DataSourceReader):
 
 
 class WarcDataSource(DataSource):
-    """Records of the uncompressed WARC files under ``path``."""
+    """Records of the WARC files under ``path``, compressed or not."""
 
     @classmethod
     def name(cls) -> str:
@@ -157,6 +189,9 @@ class WarcDataSource(DataSource):
     def reader(self, schema: StructType) -> WarcReader:
         return WarcReader(self.options["path"], schema)
 
+    def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
+        return WarcWriter(self.options["path"])
+
 
 def read_archives(spark: SparkSession, folder: str, payload: bool = True) -> DataFrame:
     """The records of archives, one task for each file.
