@@ -8,13 +8,11 @@ business or user is absorbed by map-side partial aggregation.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from reviewmart.functions.text import normalize
+from reviewmart.operators.layers import Layers
 from reviewmart.operators.reviews import duplicate_report, fact_columns, latest_versions
 from reviewmart.operators.sketches import approx_distinct, heavy_hitters
 from reviewmart.operators.terms import term_counts
@@ -38,42 +36,19 @@ def merge_review_facts(spark: SparkSession, table_path: str, updates: DataFrame)
     """Merge review rows into the fact table at ``table_path`` by review_id,
     keeping per review the version with the latest timestamp (NULL loses).
 
-    The table is a series of Parquet versions plus a small log of committed
-    versions. A merge reads the newest committed version, reduces it together
-    with the new rows by review_id, writes the result to a new folder and
-    only then logs that folder as the next version. A merge that dies before
-    logging leaves an unlogged folder that readers never see, and is simply
-    redone; nothing is overwritten or deleted. Merging the same rows again, in
-    any order or batches, gives the same table. One merge at a time may run
-    against a table (a single writer), as with any log-committed table
-    without a lock service. Returns the committed version number."""
-    current = committed_version(spark, table_path)
-    incoming = updates
-    if current is not None:
-        existing = spark.read.parquet(current[1])
-        incoming = incoming.unionByName(existing, allowMissingColumns=True)
-    merged = latest_versions(incoming)
-    version = 0 if current is None else current[0] + 1
-    folder = f"{table_path}/v={version}-{uuid.uuid4().hex}"
-    merged.write.mode("errorifexists").parquet(folder)
-    log = spark.createDataFrame([(version, folder)], "version long, path string")
-    log.write.mode("append").parquet(f"{table_path}/_log")
-    return version
-
-
-def committed_version(spark: SparkSession, table_path: str) -> tuple[int, str] | None:
-    """(version, folder) of the newest committed version, or None."""
-    try:
-        log = spark.read.parquet(f"{table_path}/_log")
-    except AnalysisException:
-        return None
-    row = log.orderBy(F.col("version").desc()).select("version", "path").first()
-    return None if row is None else (row["version"], row["path"])
+    A merge writes the versions that it brings as a new layer, together with
+    older layers that are hardly larger, so its cost follows its own size. Layers
+    count once they are logged: a merge that dies before is simply redone.
+    Merging the same rows again, in any order or batches, gives the same table.
+    One merge at a time may run against a table. Returns the table's version."""
+    state = Layers.open(spark, table_path)
+    state.add("facts", latest_versions(updates), latest_versions)
+    state.commit("merge")
+    return state.version
 
 
 def read_review_facts(spark: SparkSession, table_path: str) -> DataFrame:
-    _, folder = committed_version(spark, table_path)
-    return fact_columns(spark.read.parquet(folder), with_review_first=True)
+    return fact_columns(Layers.open(spark, table_path).read("facts", latest_versions), with_review_first=True)
 
 
 def review_fact_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -91,7 +66,11 @@ def review_fact_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 def business_review_stats_of(review: DataFrame) -> DataFrame:
     """Per business_id of the latest review versions: count, mean stars, and
     the first and last calendar day."""
-    latest = latest_versions(review)
+    return business_totals(latest_versions(review))
+
+
+def business_totals(latest: DataFrame) -> DataFrame:
+    """Count, mean stars, first and last day per business of reviews listed once each."""
     return latest.groupBy("business_id").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.avg("stars").alias("avg_stars"),
