@@ -19,6 +19,14 @@ def map_to_json(c: Column | str) -> Column:
     )
 
 
+def text_map(df: DataFrame, column: str) -> Column:
+    """A map of texts, also where a schema inferred from JSON has one field for
+    every key that occurs anywhere; a row then has those that aren't NULL."""
+    if isinstance(df.schema[column].dataType, T.StructType):
+        return F.from_json(F.to_json(column), "map<string, string>")
+    return F.col(column)
+
+
 def flatten_hours(df: DataFrame, column: str = "hours") -> list[Column]:
     """``monday_hours`` ... ``sunday_hours`` from a struct of weekday strings.
 

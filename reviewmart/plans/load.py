@@ -32,13 +32,19 @@ from reviewmart.plans.warehouse import (
     wide_business_table,
 )
 from reviewmart.sinks.files import write_csv, write_json_lines
-from reviewmart.sinks.jdbc import column_types, write_table
+from reviewmart.sinks.jdbc import fitting_types, write_table
 from reviewmart.sources import read_source, read_sources
-from reviewmart.sources.files import read_csv, read_json
+from reviewmart.sources.files import read_csv, read_json, read_listings
 from reviewmart.sources.jdbc import catalog_columns, read_query, read_table
 from reviewmart.workspace import fresh_dir
 
-WAREHOUSE_TABLES = ["faits", "business", "users", "dates", "location", "friend", "elite"]
+#: The stored tables, and the source that each comes from.
+TABLE_SOURCES = {
+    "faits": "review", "business": "business", "users": "reviewer", "dates": "review", "location": "business",
+    "friend": "friend_edge", "elite": "elite_year",
+}
+WAREHOUSE_TABLES = list(TABLE_SOURCES)
+LOADED_SOURCES = ["review", "business", "reviewer", "friend_edge", "elite_year"]
 
 # Business columns the typed business and location tables need.
 _BUSINESS_SOURCE_COLUMNS = [
@@ -69,28 +75,32 @@ def _progress_table(load_id: str) -> str:
     return f"load_progress_{load_id}"
 
 
-def finished_tables(spark: SparkSession, url: str, load_id: str) -> set[str]:
+def finished_tables(spark: SparkSession, url: str, load_id: str, properties: dict[str, str] | None = None) -> set[str]:
     """Tables whose write a load with this id recorded as finished.
 
     Without a readable progress table (a first run) nothing counts as
     finished, so a resume rebuilds every table, which is always safe."""
     try:
-        rows = read_table(spark, url, _progress_table(load_id)).collect()
+        rows = read_table(spark, url, _progress_table(load_id), **(properties or {})).collect()
     except (Py4JJavaError, AnalysisException):
         return set()
     return {r["table_name"] for r in rows}
 
 
-def mark_finished(spark: SparkSession, url: str, load_id: str, table: str) -> None:
+def mark_finished(
+    spark: SparkSession, url: str, load_id: str, table: str, properties: dict[str, str] | None = None
+) -> None:
     """Record that ``table`` was fully written by the load ``load_id``."""
     row = spark.createDataFrame([(table,)], "table_name string")
-    write_table(row, url, _progress_table(load_id), mode="append")
+    write_table(row, url, _progress_table(load_id), mode="append", properties=properties)
 
 
-def rows_written(spark: SparkSession, url: str, tables: list[str]) -> DataFrame:
+def rows_written(
+    spark: SparkSession, url: str, tables: list[str], properties: dict[str, str] | None = None
+) -> DataFrame:
     """Row count of each table, counted by the target database."""
     counts = [
-        read_query(spark, url, f"SELECT COUNT(*) AS n FROM {t}").select(
+        read_query(spark, url, f"SELECT COUNT(*) AS n FROM {t}", **(properties or {})).select(
             F.lit(t).alias("table_name"), F.col("n").cast("long").alias("rows_written")
         )
         for t in tables
@@ -107,9 +117,30 @@ def load_warehouse_tables(
     batch_size: int = 1000,
     max_connections: int = 32,
     verify: bool = False,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Load the seven tables from the Parquet sources in ``source_dir``; see ``load_tables``."""
+    sources = read_sources(spark, source_dir, *LOADED_SOURCES)
+    return load_tables(spark, sources, url, load_id, resume, batch_size, max_connections, verify, properties)
+
+
+def load_tables(
+    spark: SparkSession,
+    sources: dict[str, DataFrame],
+    url: str,
+    load_id: str = "warehouse",
+    resume: bool = False,
+    batch_size: int = 1000,
+    max_connections: int = 32,
+    verify: bool = False,
+    properties: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Build the seven tables from the sources in ``source_dir`` and replace
-    them in the target at ``url``; return rows written per table.
+    """Build the seven tables from the sources, wherever these were read from, and
+    replace them in the target at ``url``; return rows written per table.
+
+    ``properties`` hold the target's user, password and driver class, apart from
+    its address. Text columns are declared as wide as their longest value, which
+    one aggregation of each table measures, and at least as wide as usual.
 
     Each finished table is recorded in a progress table of this ``load_id``.
     With ``resume`` a rerun skips recorded tables and rebuilds every other one
@@ -125,45 +156,71 @@ def load_warehouse_tables(
     are not kept: the fact table reads eight review columns and the date
     table one, and two pruned columnar scans cost less than caching the
     largest table."""
-    sources = read_sources(spark, source_dir, "review", "business", "reviewer", "friend_edge", "elite_year")
     shared_business = sources["business"].select(*_BUSINESS_SOURCE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    sources["business"] = shared_business
     try:
-        tables = build_warehouse(sources)
+        tables = build_warehouse({**sources, "business": shared_business})
         if resume:
-            done = finished_tables(spark, url, load_id)
+            done = finished_tables(spark, url, load_id, properties)
         else:
             done = set()
             empty = spark.createDataFrame([], "table_name string")
-            write_table(empty, url, _progress_table(load_id), mode="overwrite")
-        business_types = column_types(
-            schemas.BUSINESS_TYPED_WIDTHS, url, never_null={"business_id"}
-        )
+            write_table(empty, url, _progress_table(load_id), mode="overwrite", properties=properties)
         for name in WAREHOUSE_TABLES:
             if name in done:
                 continue
             write_table(
                 tables[name], url, name, mode="overwrite", batch_size=batch_size,
-                create_column_types=business_types if name == "business" else None,
-                num_partitions=max_connections,
+                create_column_types=fitting_types(tables[name], schemas.WAREHOUSE_WIDTHS.get(name, {}), url),
+                num_partitions=max_connections, properties=properties,
             )
-            mark_finished(spark, url, load_id, name)
+            mark_finished(spark, url, load_id, name, properties)
         if verify:
             for name in WAREHOUSE_TABLES:
-                verify_table(spark, url, name, tables[name])
+                verify_table(spark, url, name, tables[name], properties)
     finally:
         shared_business.unpersist()
-    return rows_written(spark, url, WAREHOUSE_TABLES)
+    return rows_written(spark, url, WAREHOUSE_TABLES, properties)
+
+
+def load_delivered_sources(
+    spark: SparkSession,
+    listings: str,
+    source_url: str,
+    target_url: str,
+    source_properties: dict[str, str] | None = None,
+    target_properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Load the seven tables from a JSON file of business listings and a
+    relational database that holds review, reviewer, friend_edge and elite_year.
+
+    Returns per stored table its ``source`` (file or database), the rows read from
+    the source table it comes from, and the rows it holds. The database is asked
+    for the columns that a table needs, never for review texts."""
+    sources = {"business": read_listings(spark, listings)}
+    for name in LOADED_SOURCES:
+        if name not in sources:
+            stored = read_table(spark, source_url, name, **(source_properties or {}))
+            sources[name] = stored.select(*(F.col(f.name).cast(f.dataType) for f in schemas.SOURCES[name] if f.name != "text"))
+    written = load_tables(spark, sources, target_url, properties=target_properties)
+    counts = [
+        sources[source].agg(F.count(F.lit(1)).alias("rows_read")).select(
+            F.lit(table).alias("table_name"), F.lit("file" if source == "business" else "database").alias("source"), "rows_read"
+        )
+        for table, source in TABLE_SOURCES.items()
+    ]
+    return reduce(DataFrame.unionByName, counts).join(written, "table_name")
 
 
 class WarehouseMismatch(RuntimeError):
     """A table read back from the target differs from what was built."""
 
 
-def verify_table(spark: SparkSession, url: str, table: str, built: DataFrame) -> None:
+def verify_table(
+    spark: SparkSession, url: str, table: str, built: DataFrame, properties: dict[str, str] | None = None
+) -> None:
     """Raise ``WarehouseMismatch`` unless the stored table equals ``built`` as a
     multiset of rows (NULLs compare equal)."""
-    stored = read_table(spark, url, table).select(*built.columns)
+    stored = read_table(spark, url, table, **(properties or {})).select(*built.columns)
     stored = stored.select(*[stored[c].cast(built.schema[c].dataType).alias(c) for c in built.columns])
     missing = built.exceptAll(stored).limit(1).count()
     extra = stored.exceptAll(built).limit(1).count()
@@ -261,10 +318,9 @@ def warehouse_column_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def replace_business_table(spark: SparkSession, business: DataFrame, url: str, batch_size: int = 1000) -> None:
     """Replace the typed business table in the target, with declared widths."""
-    write_table(
-        typed_business_table(business), url, "business", mode="overwrite", batch_size=batch_size,
-        create_column_types=column_types(schemas.BUSINESS_TYPED_WIDTHS, url, never_null={"business_id"}),
-    )
+    typed = typed_business_table(business)
+    types = fitting_types(typed, schemas.BUSINESS_TYPED_WIDTHS, url)
+    write_table(typed, url, "business", mode="overwrite", batch_size=batch_size, create_column_types=types)
 
 
 def warehouse_table_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from reviewmart.functions.casts import to_double, to_int
 from reviewmart.functions.dates import date_key, date_parts, parse_day, weekday_name
 from reviewmart.functions.hours import weekly_open_minutes
 from reviewmart.functions.keys import surrogate_key
-from reviewmart.functions.nested import flatten_hours, map_to_json
+from reviewmart.functions.nested import flatten_hours, map_to_json, text_map
 from reviewmart.functions.text import truncate
 from reviewmart.operators.categories import category_counts, category_tokens, first_token, most_frequent_category
 from reviewmart.operators.reviews import fact_columns
@@ -159,7 +159,7 @@ def wide_business_table(business: DataFrame) -> DataFrame:
         to_double("stars").alias("stars"),
         to_int("review_count", business.schema["review_count"].dataType).alias("review_count"),
         to_int("is_open", business.schema["is_open"].dataType).alias("is_open"),
-        map_to_json("attributes").alias("attributes"),
+        map_to_json(text_map(business, "attributes")).alias("attributes"),
         "categories",
         *flatten_hours(business, "hours"),
     )

@@ -107,3 +107,9 @@ BUSINESS_TYPED_WIDTHS = {
     "categories": 255,
     "type": 255,
 }
+
+# Column widths, in characters, that warehouse tables have at least; 255 for other text.
+WAREHOUSE_WIDTHS = {
+    "business": BUSINESS_TYPED_WIDTHS,
+    "location": {"city": 100, "state": 100, "postal_code": 20},
+}
