@@ -13,7 +13,7 @@ from reviewmart.llm.packing import pack, token_pieces
 from reviewmart.llm.passages import remove_repeated_passages
 from reviewmart.llm.periodic import collapse_runs
 from reviewmart.llm.quality import fit_quality, score_quality
-from reviewmart.llm.samples import labelled_sample
+from reviewmart.llm.samples import label_share, labelled_sample
 from reviewmart.llm.secrets import find_secrets, fit_tagger_on
 from reviewmart.llm.similar_documents import similar_documents
 from reviewmart.llm.similar_vectors import similar_vectors
@@ -82,7 +82,8 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """A quality score for every document, learned from two thirds of the labelled ones."""
     documents = _read(spark, source_dir, "documents", "doc_id", "text")
     labels = _read(spark, source_dir, "labels", "doc_id", "quality")
-    model = fit_quality(labelled_sample(documents, labels, "quality", usable=~_held_out(1, 3)))
+    usable = ~_held_out(1, 3)
+    model = fit_quality(labelled_sample(documents, labels, "quality", usable=usable), label_share(labels, "quality", usable=usable))
     return score_quality(documents, model).select(
         "doc_id", _held_out(1, 3).alias("held_out"), F.col("quality").alias("score"),
         (F.col("quality") >= 0.5).cast("int").alias("predicted"),
@@ -96,7 +97,9 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """A toxicity score for every document, learned from three quarters of the labelled ones."""
     documents = _read(spark, source_dir, "documents", "doc_id", "text")
     labels = _read(spark, source_dir, "labels", "doc_id", "toxic")
-    model = fit_toxicity(labelled_sample(documents, labels, "toxic", usable=~_held_out(2, 4), max_rows=2400))
+    usable = ~_held_out(2, 4)
+    sample = labelled_sample(documents, labels, "toxic", usable=usable, max_rows=2400)
+    model = fit_toxicity(sample, label_share(labels, "toxic", usable=usable))
     return score_toxicity(documents, model).select(
         "doc_id", _held_out(2, 4).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reviewmart.llm.arrays import Texts, member, text_slices, words
 from reviewmart.llm.columns import add_columns
+from reviewmart.workspace import checkpoint_root
 
 _KEYWORD = "(?:" + "|".join(
     "".join(f"[{c.upper()}{c}]" if c.isalpha() else c for c in word)
@@ -241,13 +242,17 @@ def _descend(model: SecretTagger, x: np.ndarray, y: np.ndarray, steps: int, rate
 
 
 def fit_tagger_on(documents: DataFrame, text: str = "text", max_rows: int = 1500, max_chars: int = 20_000) -> SecretTagger:
-    """Fit on at most ``max_rows`` texts of at most ``max_chars``: half of them with
-    a secret that a pattern finds, half any, picked by a hash of the text."""
-    texts = documents.where(F.length(text) <= max_chars).select(F.col(text).alias("text"))
-    found = F.col("text").rlike(_ANY)
-    picked = [rows.orderBy(F.xxhash64("text")).limit(max_rows // 2) for rows in (texts.where(found), texts.where(~found))]
-    sample = picked[0].unionByName(picked[1]).toArrow()["text"].combine_chunks()
-    return fit_tagger(sample)
+    """Fit on at most ``max_rows`` different texts of at most ``max_chars``: half of
+    them with a secret that a pattern finds, half any, picked by a hash of the text.
+
+    Hashes are picked first, so that only the chosen texts travel."""
+    checkpoint_root(documents.sparkSession)
+    texts = documents.where(F.length(text) <= max_chars).select(F.col(text).alias("text"), F.xxhash64(text).alias("hash"))
+    marked = texts.select("hash", F.col("text").rlike(_ANY).alias("found")).distinct().checkpoint()
+    picked = [marked.where(F.col("found") == kind).orderBy("hash").limit(max_rows // 2) for kind in (True, False)]
+    chosen = F.broadcast(picked[0].unionByName(picked[1]).select("hash").distinct())
+    sample = texts.join(chosen, "hash").groupBy("hash").agg(F.first("text").alias("text")).orderBy("hash")
+    return fit_tagger(sample.select("text").toArrow()["text"].combine_chunks())
 
 
 def find_secrets(documents: DataFrame, tagger: SecretTagger, text: str = "text") -> DataFrame:
@@ -264,6 +269,7 @@ def find_secrets(documents: DataFrame, tagger: SecretTagger, text: str = "text")
         for texts in text_slices(column):
             found = tokens(texts)
             tagged: dict[int, list[tuple[int, int]]] = {}
+            place = np.append(0, np.cumsum((texts.data & 0xC0) != 0x80))  # code points before each byte
             for a, b in shared.value.tag(found):
                 row = int(np.searchsorted(found.first, a, "right")) - 1
                 tagged.setdefault(row, []).append((int(found.start[a]), int(found.end[b - 1])))
@@ -274,8 +280,7 @@ def find_secrets(documents: DataFrame, tagger: SecretTagger, text: str = "text")
                 base = texts.offsets[row]
                 fixed = list(spans)
                 for start, end in tagged.get(row, ()):
-                    a = len(texts.data[base:start].tobytes().decode())
-                    b = a + len(texts.data[start:end].tobytes().decode())
+                    a, b = int(place[start] - place[base]), int(place[end] - place[base])
                     if not any(x < b and a < y for _, x, y in fixed):
                         spans.append((TAGGED, a, b))
                 spans.sort(key=lambda x: (x[1], _ORDER[x[0]]))

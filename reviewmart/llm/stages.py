@@ -8,24 +8,35 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmart.llm.decontaminate import mark_benchmark_overlap
 from reviewmart.llm.packing import pack, token_pieces
 from reviewmart.llm.queries import TOXIC_FROM
-from reviewmart.llm.samples import labelled_sample
+from reviewmart.llm.samples import label_share, labelled_sample
 from reviewmart.llm.secrets import find_secrets, fit_tagger_on, redact
 from reviewmart.llm.similar_documents import similar_documents
 from reviewmart.llm.toxicity import fit_toxicity, score_toxicity
 from reviewmart.sources.tables import source_path
 
 
+def _keep_where(documents: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: Column) -> DataFrame:
+    """The documents for which what ``judge`` adds meets the condition. Their own
+    columns stay as they are, also where ``judge`` adds one of the same name."""
+    own = {name: f"_own_{i}" for i, name in enumerate(documents.columns) if name not in ("doc_id", "text")}
+    kept = judge(documents.withColumnsRenamed(own)).where(condition)
+    return kept.select(*(F.col(own.get(name, name)).alias(name) for name in documents.columns))
+
+
 def drop_toxic(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents that score as toxic."""
+    """Drop documents that score as toxic. Null and empty texts stay."""
     labels = spark.read.parquet(source_path(source_dir, "labels"))
-    model = fit_toxicity(labelled_sample(documents, labels, "toxic", max_rows=2400))
-    return score_toxicity(documents, model).where(F.col("toxicity") < TOXIC_FROM).select(*documents.columns)
+    model = fit_toxicity(labelled_sample(documents, labels, "toxic", max_rows=2400), label_share(labels, "toxic"))
+    toxic = (F.col("toxicity") >= TOXIC_FROM) & (F.coalesce(F.length("text"), F.lit(0)) > 0)
+    return _keep_where(documents, lambda rows: score_toxicity(rows, model), ~toxic)
 
 
 def keep_one_of_similar(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:
@@ -41,15 +52,19 @@ def keep_one_of_similar(spark: SparkSession, documents: DataFrame, source_dir: s
 
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more repeats benchmark items."""
-    marked = mark_benchmark_overlap(documents, spark.read.parquet(source_path(source_dir, "benchmark")))
-    return marked.where(~F.col("contaminated")).select(*documents.columns)
+    """Drop documents of which a twentieth or more repeats benchmark items. Null
+    and empty texts repeat nothing and stay."""
+    benchmark = spark.read.parquet(source_path(source_dir, "benchmark"))
+    return _keep_where(documents, lambda rows: mark_benchmark_overlap(rows, benchmark), ~F.col("contaminated"))
 
 
 def redact_secrets(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:
-    """Replace secrets in the texts by a mark, and count the characters anew."""
-    clean = redact(find_secrets(documents, fit_tagger_on(documents)))
-    return clean.withColumn("n_chars", F.char_length("text").cast("long")).select(*documents.columns)
+    """Replace secrets in the texts by a mark, and count the characters anew. Null
+    and empty texts stay as they are."""
+    tagger = fit_tagger_on(documents)
+    clean = _keep_where(documents, lambda rows: redact(find_secrets(rows, tagger)), F.lit(True))
+    counted = clean.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in clean.columns else clean
+    return counted.select(*documents.columns)
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:

@@ -122,7 +122,7 @@ class ToxicityModel:
 
 def _dictionaries(texts: list[bytes], label: np.ndarray, size: int) -> ToxicityModel:
     toxic, ordinary = ([t for t, y in zip(texts, label, strict=True) if y == value] for value in (1, 0))
-    pieces = [piece for text in ordinary for piece in windows(text)[:50]]
+    pieces = [piece for text in ordinary for piece in windows(text)]
     try:
         common = zstandard.train_dictionary(size, pieces, level=3).as_bytes()
     except zstandard.ZstdError:  # too little text to choose from: keep all of it
