@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reviewmart.functions.literals import clean_literal, dictionary_entries, is_dictionary
 from reviewmart.functions.text import normalize
 
 from reviewmart.operators import categories as cat
@@ -123,6 +124,22 @@ def category_city_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return counts.withColumn("share", F.col("businesses") / city_total)
 
 
+def attribute_values(business: DataFrame) -> DataFrame:
+    """One row per attribute of a business with its cleaned value, and one per
+    ``option`` where the attribute is a dictionary of options.
+
+    A dictionary that is malformed, nested or escaped stays whole as the value."""
+    listed = business.select("business_id", F.explode("attributes").alias("attribute", "text"))
+    plain = F.array(F.struct(F.lit(None).cast("string").alias("option"), clean_literal(F.col("text")).alias("value")))
+    entries = F.when(is_dictionary(F.col("text")), dictionary_entries(F.col("text"))).otherwise(plain)
+    return listed.select("business_id", "attribute", F.inline(entries).alias("option", "value"))
+
+
+def business_attribute_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean attribute values of every business, dictionaries split by option."""
+    return attribute_values(read_source(spark, source_dir, "business"))
+
+
 def attribute_value_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Businesses carrying each (attribute key, raw value text) pair."""
     entries = _business(spark, source_dir).select(F.explode("attributes").alias("attribute", "value"))

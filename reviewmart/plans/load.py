@@ -36,7 +36,7 @@ from reviewmart.sinks.jdbc import fitting_types, write_table
 from reviewmart.sources import read_source, read_sources
 from reviewmart.sources.files import read_csv, read_json, read_listings
 from reviewmart.sources.jdbc import catalog_columns, read_query, read_table
-from reviewmart.workspace import fresh_dir
+from reviewmart.workspace import fresh_dir, record_written
 
 #: The stored tables, and the source that each comes from.
 TABLE_SOURCES = {
@@ -267,14 +267,24 @@ def load_warehouse_lake(
     for name in WAREHOUSE_TABLES:
         if name in done:
             continue
-        folder = f"{target}/{name}/load={load_id}-{uuid.uuid4().hex}"
-        tables[name].write.mode("errorifexists").parquet(folder)
         seq += 1
-        commit = spark.createDataFrame([(name, load_id, folder, seq)], "table_name string, load_id string, path string, seq long")
-        commit.write.mode("append").parquet(f"{target}/_commits")
+        commit_lake_table(spark, target, name, load_id, write_lake_folder(tables[name], target, name, load_id), seq)
     return lake_rows(spark, target)
 
 
+def write_lake_folder(rows: DataFrame, target_dir: str, table: str, load_id: str) -> str:
+    """Write a version of a table to a new folder, which no reader sees until it is committed."""
+    folder = record_written(f"{target_dir}/{table}/load={load_id}-{uuid.uuid4().hex}")
+    rows.write.mode("errorifexists").parquet(folder)
+    return folder
+
+
+def commit_lake_table(spark: SparkSession, target_dir: str, table: str, load_id: str, folder: str, seq: int) -> None:
+    """Make a folder the newest version of a table."""
+    commit = spark.createDataFrame([(table, load_id, folder, seq)], "table_name string, load_id string, path string, seq long")
+    commit.coalesce(1).write.mode("append").parquet(f"{target_dir}/_commits")
+
+
 def read_lake_table(spark: SparkSession, target_dir: str, table: str) -> DataFrame:
     """The newest committed version of ``table`` in a Parquet warehouse folder."""
     rows = committed_lake_tables(spark, target_dir).where(F.col("table_name") == table).collect()

@@ -1,7 +1,7 @@
-"""Learned jobs on Spark ML: a star-rating model of review text and
-geographic clusters of businesses.
+"""Learned jobs on Spark ML: a star-rating model of review text, business
+recommendations and geographic clusters of businesses.
 
-Both run as distributed Spark ML pipelines: features are hashed (no
+All run as distributed Spark ML pipelines: features are hashed (no
 vocabulary is collected to the driver), and training aggregates gradients or
 centre sums across tasks.
 """
@@ -12,7 +12,8 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, RegexTokenizer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewmart.operators.reviews import latest_versions
@@ -26,10 +27,11 @@ def holdout_flag(key: str, share: float = HOLDOUT_SHARE):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(1000)) < int(share * 1000)
 
 
-def star_model_pipeline(num_features: int = 1 << 18, smoothing: float = 1.0) -> Pipeline:
+def star_model_pipeline(num_features: int = 1 << 18, smoothing: float = 0.01) -> Pipeline:
     """Letter-run tokens -> hashed term counts -> multinomial naive Bayes over
     the star classes. Training is a single aggregation pass over the data,
-    which keeps it linear in the number of reviews."""
+    which keeps it linear in the number of reviews. Most words are rare, so a
+    large ``smoothing`` would drown the few that tell."""
     return Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}]+", toLowercase=True),
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features),
@@ -37,24 +39,84 @@ def star_model_pipeline(num_features: int = 1 << 18, smoothing: float = 1.0) ->
     ])
 
 
+def score_stars(rated: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Learn stars from the texts of ``rated`` rows, and predict them for every row
+    of ``rated`` and ``reviews``.
+
+    About a fifth of the rated rows, by a hash of their id, are held out of
+    training. Predictions follow from the text alone. Without any rated row to
+    learn from, all are 3."""
+    text = F.coalesce("text", F.lit("")).alias("text")
+    held_out = F.col("stars").isNotNull() & holdout_flag("review_id")
+    past = rated.select(F.lit("past_review").alias("source"), "review_id", text, "stars", held_out.alias("held_out"))
+    new = reviews.select(F.lit("review").alias("source"), "review_id", text, F.lit(False).alias("held_out"))
+    training = past.where("stars is not null and not held_out").withColumn("label", F.round("stars") - 1)
+    everything = past.drop("stars").unionByName(new)
+    if training.isEmpty():
+        return everything.select("source", "review_id", F.lit(3.0).alias("predicted"), "held_out")
+    scored = star_model_pipeline().fit(training).transform(everything)
+    return scored.select("source", "review_id", (F.col("prediction") + 1).alias("predicted"), "held_out")
+
+
 def review_star_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Train on the latest version of reviews outside the holdout share and
-    score every latest-version review: review_id, stars (NULL when missing),
-    predicted_stars, and whether the review was held out of training."""
-    reviews = latest_versions(read_source(spark, source_dir, "review"), carry=("text",)).select(
-        "review_id", "stars", F.coalesce("text", F.lit("")).alias("text"),
-        holdout_flag("review_id").alias("holdout"),
-    )
-    labelled = reviews.where(F.col("stars").isNotNull()).withColumn(
-        "label", F.round(F.col("stars")).cast("double") - 1.0
+    """Predicted stars for all reviews, learned from the rated ones of an older site."""
+    return score_stars(read_source(spark, source_dir, "past_review"), read_source(spark, source_dir, "review"))
+
+
+def recommend(ratings: DataFrame, k: int = 10, rank: int = 4, seed: int = 11) -> DataFrame:
+    """For each user the ``k`` businesses they are likeliest to review next.
+
+    ``ratings`` has ``user_id``, ``business_id`` and ``stars``, one row for each pair.
+    A matrix factorisation learns from who reviewed what: a review counts as a
+    sign of interest, a stronger one the better its stars. Spark scores users and
+    businesses in blocks and keeps the best of each. Businesses that a user has
+    reviewed are left out, which needs as many more candidates as the most active
+    users have reviews; users beyond the bound of ``_MOST_REVIEWS`` get theirs from
+    the candidates that remain. Returns ``user_id``, ``rank`` from 1 on, ``business_id``
+    and ``score``."""
+    users, businesses = (_numbered(ratings, c) for c in ("user_id", "business_id"))
+    pairs = ratings.join(users, "user_id").join(businesses, "business_id").select(
+        "user", "business", (1 + F.coalesce("stars", F.lit(3.0)) / 5).cast("float").alias("interest")
+    ).checkpoint()
+    als = ALS(
+        userCol="user", itemCol="business", ratingCol="interest", rank=rank, regParam=1.0, alpha=1.0, implicitPrefs=True,
+        maxIter=10, seed=seed, checkpointInterval=2, coldStartStrategy="drop",
     )
-    model = star_model_pipeline().fit(labelled.where(~F.col("holdout")))
-    scored = model.transform(reviews)
-    return scored.select(
-        "review_id", "stars", (F.col("prediction") + 1.0).alias("predicted_stars"), "holdout"
+    most = pairs.groupBy("user").count().agg(F.least(F.max("count"), F.lit(_MOST_REVIEWS))).first()[0] or 0
+    found = als.fit(pairs).recommendForAllUsers(k + most).select("user", F.inline("recommendations"))
+    new = found.join(pairs.select("user", "business"), ["user", "business"], "left_anti")
+    order = Window.partitionBy("user").orderBy(F.desc("rating"), "business")
+    best = new.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return best.join(users, "user").join(businesses, "business").select(
+        "user_id", "rank", "business_id", F.col("rating").cast("double").alias("score")
     )
 
 
+#: Candidates for a user beyond those asked for, so that reviewed businesses can go.
+_MOST_REVIEWS = 500
+
+
+def _numbered(rows: DataFrame, column: str) -> DataFrame:
+    """Each distinct value with a number from 0 on, counted within and then across tasks."""
+    values = rows.select(column).distinct().withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+    part, place = F.shiftright("_at", 33), F.col("_at").bitwiseAND((1 << 33) - 1)
+    sizes = values.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    sizes = sizes.select("_part", before.alias("_before"))
+    number = (F.col("_before") + place).cast("int").alias(column.removesuffix("_id"))
+    return values.join(F.broadcast(sizes), part == F.col("_part")).select(column, number)
+
+
+def business_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten businesses for each reviewer that they haven't reviewed, by what others
+    with similar tastes reviewed. Only known businesses and reviewers take part."""
+    reviews = latest_versions(read_source(spark, source_dir, "review"))
+    ratings = reviews.groupBy("user_id", "business_id").agg(F.avg("stars").alias("stars"))
+    for name, key in (("reviewer", "user_id"), ("business", "business_id")):
+        ratings = ratings.join(read_source(spark, source_dir, name).select(key), key, "left_semi")
+    return recommend(ratings)
+
+
 def business_location_clusters(spark: SparkSession, source_dir: str, k: int = 8, seed: int = 7) -> DataFrame:
     """K-means areas of businesses by latitude and longitude: business_id,
     cluster and the cluster's centre. Businesses without coordinates keep a

@@ -75,6 +75,12 @@ TIP = T.StructType([
     T.StructField("compliment_count", T.StringType()),
 ])
 
+PAST_REVIEW = T.StructType([
+    T.StructField("review_id", T.StringType()),
+    T.StructField("text", T.StringType()),
+    T.StructField("stars", T.DoubleType()),
+])
+
 SOURCES = {
     "business": BUSINESS,
     "review": REVIEW,
@@ -83,6 +89,7 @@ SOURCES = {
     "elite_year": ELITE_YEAR,
     "checkin": CHECKIN,
     "tip": TIP,
+    "past_review": PAST_REVIEW,
 }
 
 # Column widths, in characters, declared for the flat business target.

@@ -35,3 +35,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder for one run of one job."""
     return f"{checkpoint_root(spark)}/{_SUBFOLDER}/{purpose}-{uuid.uuid4().hex}"
+
+
+#: Table folders that this process wrote, and so may remove.
+_written_here: set[str] = set()
+
+
+def record_written(path: str) -> str:
+    _written_here.add(path)
+    return path
+
+
+def remove_written(spark: SparkSession, path: str) -> bool:
+    """Remove a folder if this process wrote it; whether it is gone."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    storage = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if path in _written_here and storage.exists(folder):
+        storage.delete(folder, True)
+    return not storage.exists(folder)
