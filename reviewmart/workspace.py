@@ -10,6 +10,7 @@ the job name one itself, under the session's warehouse folder.
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,6 +38,16 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{_SUBFOLDER}/{purpose}-{uuid.uuid4().hex}"
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of results that nothing refers to any more.
+
+    It does so when the driver collects garbage, which a long job with a large
+    heap may put off until disks are full. Call it after a checkpoint, when the
+    tables before it are out of scope."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 #: Table folders that this process wrote, and so may remove.
 _written_here: set[str] = set()
 
