@@ -18,10 +18,10 @@ from reviewmart.llm.packing import pack, token_pieces
 from reviewmart.llm.queries import TOXIC_FROM
 from reviewmart.llm.samples import label_share, labelled_sample
 from reviewmart.llm.secrets import find_secrets, fit_tagger_on, redact
-from reviewmart.llm.similar_documents import similar_documents
+from reviewmart.llm.similar_documents import similar_documents, stored_ids
 from reviewmart.llm.toxicity import fit_toxicity, score_toxicity
 from reviewmart.sources.tables import source_path
-from reviewmart.workspace import fresh_dir, release_shuffles
+from reviewmart.workspace import release_shuffles
 
 
 def _keep_where(documents: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: Column) -> DataFrame:
@@ -46,22 +46,14 @@ def keep_one_of_similar(spark: SparkSession, documents: DataFrame, source_dir: s
     both id and text one stays."""
     groups = similar_documents(documents.select("doc_id", "text"), size=5, percent=80).checkpoint()
     first = F.col("doc_id") == F.col("component_id")
-    similar = _stored(groups.where(~first).select("doc_id"))
-    repeated = _stored(groups.where(first).groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    similar = stored_ids(groups.where(~first).select("doc_id"))
+    repeated = stored_ids(groups.where(first).groupBy("doc_id").count().where("count > 1").select("doc_id"))
     release_shuffles(spark)
     kept = documents.join(similar, "doc_id", "left_anti").select(*documents.columns)
     once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*documents.columns)
 
 
-def _stored(ids: DataFrame) -> DataFrame:
-    """Ids as a written table, whose size Spark knows. It sends a small one to the
-    documents, and moves texts only where there are too many ids for that."""
-    folder = fresh_dir(ids.sparkSession, "ids")
-    ids.write.parquet(folder)
-    return ids.sparkSession.read.schema(ids.schema).parquet(folder)
-
-
 def drop_contaminated(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more repeats benchmark items. Null
     and empty texts repeat nothing and stay."""
