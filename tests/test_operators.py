@@ -2,6 +2,7 @@
 exact counts or held-out accuracy on small inputs."""
 
 import os
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -180,14 +181,37 @@ def test_length_quantiles_within_rank_error(spark, small):
             assert ranks and min(abs(k - q * len(values)) for k in ranks) <= 0.01 * len(values) + 1
 
 
-def test_star_model_beats_nothing_on_held_out_reviews(spark, small):
-    scored = models.review_star_model(spark, small)
-    held = scored.where(F.col("holdout") & F.col("stars").isNotNull())
-    acc = held.agg(F.avg((F.col("stars") == F.col("predicted_stars")).cast("double"))).first()[0]
-    majority = held.groupBy("stars").count().agg(F.max("count")).first()[0] / held.count()
-    assert acc >= majority - 0.03
-    distinct_reviews = read_source(spark, small, "review").select("review_id").distinct().count()
-    assert scored.count() == distinct_reviews
+def test_star_model_beats_the_commonest_rating(spark, data_root):
+    source = os.path.join(data_root, "sf0.1")
+    past = read_source(spark, source, "past_review")
+    scored = models.score_stars(past, read_source(spark, source, "review").limit(50)).cache()
+    assert scored.where("source = 'past_review'").count() == past.count() and scored.where("source = 'review'").count() == 50
+    held = scored.where("held_out").join(past.select("review_id", "stars"), "review_id").groupBy("stars").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("predicted") == F.col("stars")).alias("hits")).collect()
+    total = sum(r["n"] for r in held)
+    assert total > 1000 and all(r["stars"] is not None for r in held)
+    assert sum(r["hits"] for r in held) / total >= max(r["n"] for r in held) / total + 0.2
+
+
+def test_star_model_without_rated_reviews(spark):
+    rows = spark.createDataFrame([("r1", None, None)], "review_id string, text string, stars double")
+    assert [tuple(r) for r in models.score_stars(rows, rows).collect()] == [
+        ("past_review", "r1", 3.0, False), ("review", "r1", 3.0, False)]
+
+
+def test_recommendations_beat_popularity(spark):
+    # Made-up tastes: each user reviews businesses of one of four kinds, and one that everybody knows.
+    pick = random.Random(2)
+    reviewed = {f"u{i}": set(pick.sample([f"b{i % 4}-{j}" for j in range(15)], 8)) | {"popular"} for i in range(200)}
+    held = {user: min(some - {"popular"}) for user, some in reviewed.items()}
+    rows = [(u, b, 5.0) for u, some in reviewed.items() for b in some if b != held[u]]
+    found = models.recommend(spark.createDataFrame(rows, "user_id string, business_id string, stars double"), k=7).collect()
+    known = {(u, b) for u, b, _ in rows}
+    assert not known & {(r.user_id, r.business_id) for r in found}
+    assert sorted(r["rank"] for r in found if r.user_id == "u0") == list(range(1, 8))
+    hits = sum(held[r.user_id] == r.business_id for r in found)
+    common = {b for b, _ in Counter(b for _, b, _ in rows).most_common(7)}
+    assert hits > 2 * sum(b in common for b in held.values()) and hits > 100
 
 
 def test_clusters_assign_nearest_centre(spark, small):
