@@ -89,9 +89,11 @@ SOURCES = {
     "elite_year": ELITE_YEAR,
     "checkin": CHECKIN,
     "tip": TIP,
-    "past_review": PAST_REVIEW,
 }
 
+# Sources of loads and checks, and the reviews of an older site, which only models read.
+READABLE = {**SOURCES, "past_review": PAST_REVIEW}
+
 # Column widths, in characters, declared for the flat business target.
 BUSINESS_WIDE_WIDTHS = {
     "business_id": 255,

@@ -18,7 +18,7 @@ def source_path(source_dir: str, name: str) -> str:
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one source with its declared schema (no inference pass)."""
-    return spark.read.schema(schemas.SOURCES[name]).parquet(source_path(source_dir, name))
+    return spark.read.schema(schemas.READABLE[name]).parquet(source_path(source_dir, name))
 
 
 def read_sources(spark: SparkSession, source_dir: str, *names: str) -> dict[str, DataFrame]:
