@@ -17,11 +17,15 @@ LOT_BYTES = 4 << 20
 
 def lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches in slices of about ``LOT_BYTES``, so that what is computed from
-    them stays small even where a result is many times as long as its text."""
+    them stays small even where a result is many times as long as its text. Arrow
+    then gives back the memory of each batch, which it would keep as long as the
+    worker lives."""
     for batch in batches:
         rows = max(1, len(batch) * LOT_BYTES // max(1, batch.nbytes))
         for at in range(0, max(1, len(batch)), rows):
             yield batch.slice(at, rows)
+        del batch
+        pa.default_memory_pool().release_unused()
 
 
 def add_columns(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reviewmart.llm.arrays import text_slices
-from reviewmart.llm.columns import add_columns
+from reviewmart.llm.columns import add_columns, lots
 from reviewmart.llm.tokens import byte_tokens, ragged
 from reviewmart.workspace import checkpoint_root
 
@@ -162,7 +162,7 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, part, seen = byte_tokens(tokenizer), TaskContext.get().partitionId(), np.zeros(length + 1, np.int64)
-        for batch in batches:
+        for batch in lots(batches):
             for texts in text_slices(batch.column(1)):
                 ids, first = table.ids(texts)
                 ids = np.insert(ids, first[1:], end_id).astype("<u4")

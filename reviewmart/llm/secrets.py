@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -255,16 +256,12 @@ def fit_tagger_on(documents: DataFrame, text: str = "text", max_rows: int = 1500
     return fit_tagger(sample.select("text").toArrow()["text"].combine_chunks())
 
 
-def find_secrets(documents: DataFrame, tagger: SecretTagger, text: str = "text") -> DataFrame:
-    """Documents with ``secrets``: spans of code points, end exclusive, by start.
-
-    The kinds ``assign``, ``access`` and ``hex`` are matches of the fixed
-    patterns. ``tagged`` spans come from the tagger and overlap none of these.
-    Null and empty texts have no secrets."""
+def _finder(documents: DataFrame, tagger: SecretTagger) -> Callable[[pa.Array], list[list[dict[str, object]]]]:
+    """The secrets of each text of a column."""
     shared = documents.sparkSession.sparkContext.broadcast(tagger)
 
-    def find(batch: pa.RecordBatch) -> dict[str, object]:
-        column, result = batch.column(text), []
+    def find(column: pa.Array) -> list[list[dict[str, object]]]:
+        result = []
         likely = pc.fill_null(pc.match_substring_regex(column, _ANY), False).to_numpy(zero_copy_only=False)
         for texts in text_slices(column):
             found = tokens(texts)
@@ -285,24 +282,45 @@ def find_secrets(documents: DataFrame, tagger: SecretTagger, text: str = "text")
                         spans.append((TAGGED, a, b))
                 spans.sort(key=lambda x: (x[1], _ORDER[x[0]]))
                 result.append([{"kind": k, "start": a, "end": b} for k, a, b in spans])
-        return {"secrets": result}
+        return result
 
-    return add_columns(documents, "secrets array<struct<kind: string, start: long, end: long>>", lambda: find)
+    return find
 
 
-def redact(documents: DataFrame, text: str = "text", mark: str = "[REDACTED]") -> DataFrame:
-    """Documents whose ``secrets`` are replaced by ``mark`` in the text; overlapping ones by one mark."""
+def find_secrets(documents: DataFrame, tagger: SecretTagger, text: str = "text") -> DataFrame:
+    """Documents with ``secrets``: spans of code points, end exclusive, by start.
+
+    The kinds ``assign``, ``access`` and ``hex`` are matches of the fixed
+    patterns. ``tagged`` spans come from the tagger and overlap none of these.
+    Null and empty texts have no secrets."""
+    find = _finder(documents, tagger)
+    added = "secrets array<struct<kind: string, start: long, end: long>>"
+    return add_columns(documents, added, lambda: lambda batch: {"secrets": find(batch.column(text))})
+
+
+def _redacted(column: pa.Array, secrets: list[list[dict[str, object]] | None], mark: str) -> list[str | None]:
+    result = []
+    for value, spans in zip(column, secrets, strict=True):
+        value, parts, at = value.as_py(), [], 0
+        for span in spans or ():
+            if span["start"] >= at:
+                parts += [value[at : span["start"]], mark]
+            at = max(at, span["end"])
+        result.append("".join([*parts, value[at:]]) if parts else value)
+    return result
+
+
+def redact(
+    documents: DataFrame, text: str = "text", mark: str = "[REDACTED]", tagger: SecretTagger | None = None
+) -> DataFrame:
+    """Documents whose ``secrets`` are replaced by ``mark`` in the text; overlapping
+    ones by one mark. With a ``tagger``, the secrets are those that ``find_secrets``
+    finds, looked up in the same pass; a column ``secrets`` then has no part in it."""
+    find = _finder(documents, tagger) if tagger else None
 
     def clean(batch: pa.RecordBatch) -> dict[str, object]:
-        result = []
-        for value, spans in zip(batch.column(text), batch.column("secrets").to_pylist(), strict=True):
-            value, parts, at = value.as_py(), [], 0
-            for span in spans or ():
-                if span["start"] >= at:
-                    parts += [value[at : span["start"]], mark]
-                at = max(at, span["end"])
-            result.append("".join([*parts, value[at:]]) if parts else value)
-        return {text: result}
+        column = batch.column(text)
+        return {text: _redacted(column, find(column) if find else batch.column("secrets").to_pylist(), mark)}
 
     order = documents.columns
     return add_columns(documents, f"`{text}` string", lambda: clean).select(*(f"`{c}`" for c in order))

@@ -17,7 +17,7 @@ from reviewmart.llm.decontaminate import mark_benchmark_overlap
 from reviewmart.llm.packing import pack, token_pieces
 from reviewmart.llm.queries import TOXIC_FROM
 from reviewmart.llm.samples import label_share, labelled_sample
-from reviewmart.llm.secrets import find_secrets, fit_tagger_on, redact
+from reviewmart.llm.secrets import fit_tagger_on, redact
 from reviewmart.llm.similar_documents import similar_documents, stored_ids
 from reviewmart.llm.toxicity import fit_toxicity, score_toxicity
 from reviewmart.sources.tables import source_path
@@ -64,8 +64,7 @@ def drop_contaminated(spark: SparkSession, documents: DataFrame, source_dir: str
 def redact_secrets(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark, and count the characters anew. Null
     and empty texts stay as they are."""
-    tagger = fit_tagger_on(documents)
-    clean = _keep_where(documents, lambda rows: redact(find_secrets(rows, tagger)), F.lit(True))
+    clean = redact(documents, tagger=fit_tagger_on(documents))
     counted = clean.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in clean.columns else clean
     return counted.select(*documents.columns)
 

@@ -15,8 +15,9 @@ def test_patterns():
 def test_redaction(spark):
     rows = [(1, "ü api_key=abcd1234+ end"), (2, None), (3, ""), (4, "nothing here")]
     table = spark.createDataFrame(rows, "doc_id long, text string")
-    found = redact(find_secrets(table, fit_tagger(pa.array([], pa.string())))).collect()
-    assert {r.doc_id: r.text for r in found} == {1: "ü [REDACTED] end", 2: None, 3: "", 4: "nothing here"}
+    tagger = fit_tagger(pa.array([], pa.string()))
+    for clean in (redact(find_secrets(table, tagger)), redact(table, tagger=tagger)):
+        assert {r.doc_id: r.text for r in clean.collect()} == {1: "ü [REDACTED] end", 2: None, 3: "", 4: "nothing here"}
 
 
 def test_packing_uses_every_item_once():
