@@ -8,11 +8,13 @@ centre sums across tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, RegexTokenizer, VectorAssembler
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -70,9 +72,7 @@ def recommend(ratings: DataFrame, k: int = 10, rank: int = 4, seed: int = 11) ->
     A matrix factorisation learns from who reviewed what: a review counts as a
     sign of interest, a stronger one the better its stars. Spark scores users and
     businesses in blocks and keeps the best of each. Businesses that a user has
-    reviewed are left out, which needs as many more candidates as the most active
-    users have reviews; users beyond the bound of ``_MOST_REVIEWS`` get theirs from
-    the candidates that remain. Returns ``user_id``, ``rank`` from 1 on, ``business_id``
+    reviewed are left out. Returns ``user_id``, ``rank`` from 1 on, ``business_id``
     and ``score``."""
     users, businesses = (_numbered(ratings, c) for c in ("user_id", "business_id"))
     pairs = ratings.join(users, "user_id").join(businesses, "business_id").select(
@@ -82,9 +82,7 @@ def recommend(ratings: DataFrame, k: int = 10, rank: int = 4, seed: int = 11) ->
         userCol="user", itemCol="business", ratingCol="interest", rank=rank, regParam=1.0, alpha=1.0, implicitPrefs=True,
         maxIter=10, seed=seed, checkpointInterval=2, coldStartStrategy="drop",
     )
-    most = pairs.groupBy("user").count().agg(F.least(F.max("count"), F.lit(_MOST_REVIEWS))).first()[0] or 0
-    found = als.fit(pairs).recommendForAllUsers(k + most).select("user", F.inline("recommendations"))
-    new = found.join(pairs.select("user", "business"), ["user", "business"], "left_anti")
+    new = _candidates(als.fit(pairs), pairs, k).join(pairs.select("user", "business"), ["user", "business"], "left_anti")
     order = Window.partitionBy("user").orderBy(F.desc("rating"), "business")
     best = new.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return best.join(users, "user").join(businesses, "business").select(
@@ -92,8 +90,19 @@ def recommend(ratings: DataFrame, k: int = 10, rank: int = 4, seed: int = 11) ->
     )
 
 
-#: Candidates for a user beyond those asked for, so that reviewed businesses can go.
-_MOST_REVIEWS = 500
+def _candidates(model: ALSModel, pairs: DataFrame, k: int) -> DataFrame:
+    """For each user the best businesses, reviewed ones included, and so many that ``k``
+    new ones are among them.
+
+    That takes as many more as the user has reviews. Users are served in groups of
+    similar activity, so all candidates together grow with the users and reviews, not
+    with the reviews of the most active user."""
+    level = F.ceil(F.log(4.0, F.count(F.lit(1)))).cast("int").alias("level")
+    activity = pairs.groupBy("user").agg(level).checkpoint()
+    levels = [row.level for row in activity.select("level").distinct().collect()]
+    found = [model.recommendForUserSubset(activity.where(F.col("level") == n), k + 4**n) for n in sorted(levels)]
+    none = pairs.sparkSession.createDataFrame([], "user int, recommendations array<struct<business int, rating float>>")
+    return reduce(DataFrame.unionByName, found, none).select("user", F.inline("recommendations"))
 
 
 def _numbered(rows: DataFrame, column: str) -> DataFrame:

@@ -214,6 +214,14 @@ def test_recommendations_beat_popularity(spark):
     assert hits > 2 * sum(b in common for b in held.values()) and hits > 100
 
 
+def test_recommendations_for_a_very_active_user(spark):
+    # Made-up reviews: one user knows nearly every business, the others few.
+    rows = [("busy", f"b{i}", 5.0) for i in range(600)] + [(f"u{i}", f"b{(i * 37 + j) % 620}", 4.0) for i in range(60) for j in range(12)]
+    found = models.recommend(spark.createDataFrame(rows, "user_id string, business_id string, stars double"), k=7).collect()
+    assert not {(u, b) for u, b, _ in rows} & {(r.user_id, r.business_id) for r in found}
+    assert Counter(r.user_id for r in found) == {user: 7 for user in {u for u, _, _ in rows}}
+
+
 def test_clusters_assign_nearest_centre(spark, small):
     rows = models.business_location_clusters(spark, small).collect()
     business = {r["business_id"]: (r["latitude"], r["longitude"])
