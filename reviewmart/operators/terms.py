@@ -14,16 +14,15 @@ def letter_terms(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(letters), " ", -1), "")
 
 
-def term_counts(docs: DataFrame, group_cols: list[str], doc_key: str, text_col: str = "text") -> DataFrame:
+def term_counts(docs: DataFrame, group_cols: list[str], text_col: str = "text") -> DataFrame:
     """Per group and term: total occurrences and number of documents holding
-    the term.
+    the term. Each row of ``docs`` is one document.
 
-    Terms are exploded once and counted per (document, term) first. When the
-    documents arrive hash-partitioned by ``doc_key`` (as the output of a
-    reduction keyed by it) that count needs no shuffle; only the second
-    grouping, by (group, term), shuffles, with map-side partial sums."""
-    terms = docs.select(doc_key, *group_cols, F.explode(letter_terms(F.col(text_col))).alias("term"))
-    per_doc = terms.groupBy(doc_key, *group_cols, "term").agg(F.count(F.lit(1)).alias("_n"))
-    return per_doc.groupBy(*group_cols, "term").agg(
-        F.sum("_n").cast("long").alias("occurrences"), F.count(F.lit(1)).alias("reviews")
+    Each document gives the list of its terms and the list of its distinct terms.
+    Both are counted in one grouping by (group, term) with map-side partial sums,
+    so a task's memory follows the vocabulary, not the number of documents."""
+    terms = docs.select(*group_cols, letter_terms(F.col(text_col)).alias("_terms"))
+    lists = terms.select(*group_cols, F.posexplode(F.array("_terms", F.array_distinct("_terms"))).alias("_distinct", "_list"))
+    return lists.select(*group_cols, "_distinct", F.explode("_list").alias("term")).groupBy(*group_cols, "term").agg(
+        F.count_if(F.col("_distinct") == 0).alias("occurrences"), F.count_if(F.col("_distinct") == 1).alias("reviews")
     )

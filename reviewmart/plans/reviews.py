@@ -229,7 +229,7 @@ def review_orphan_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_review_terms_by_stars(spark: SparkSession, source_dir: str, k: int = 50) -> DataFrame:
     """The ``k`` most frequent letter terms of latest-version reviews per star value."""
     latest = _latest(spark, source_dir, carry=("text",)).where(F.col("stars").isNotNull())
-    counted = term_counts(latest, ["stars"], "review_id")
+    counted = term_counts(latest, ["stars"])
     ranked = top_k_per_group(
         counted, ["stars"], [F.col("occurrences").desc(), F.col("term").asc()], k, ["term"]
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reviewmart.operators.graph import connected_components, pagerank, triangle_counts, undirected_edges
 from reviewmart.operators.reviews import latest_versions
+from reviewmart.operators.terms import term_counts
 from reviewmart.operators.topk import top_k_per_group
 from reviewmart.plans import models, reviews
 from reviewmart.plans.warehouse import business_with_checkins
@@ -275,3 +276,10 @@ def test_top_terms_match_brute_force(spark, small):
         assert [(r["term"], r["occurrences"], r["reviews"]) for r in mine] == [
             (t, n, docs[stars][t]) for t, n in ranked
         ]
+
+
+def test_terms_are_not_grouped_by_document(spark):
+    docs = spark.createDataFrame([(5.0, "Good, good food"), (5.0, "good"), (1.0, None)], "stars double, text string")
+    counted = term_counts(docs, ["stars"])
+    assert {tuple(r) for r in counted.collect()} == {(5.0, "good", 3, 2), (5.0, "food", 1, 1)}
+    assert counted._jdf.queryExecution().sparkPlan().toString().count("HashAggregate(keys=") == 2
