@@ -34,6 +34,17 @@ def both_directions(links: DataFrame, a: str = "a", b: str = "b", out: tuple[str
     return links.select(F.explode(pairs).alias("_p")).select(f"_p.{node}", f"_p.{nbr}")
 
 
+def numbered(edges: DataFrame, src: str, dst: str) -> tuple[DataFrame, DataFrame]:
+    """The nodes as ``id`` and ``number``, numbered in the order of their ids, and the
+    edges between these numbers. Jobs that move edges many times move far fewer
+    bytes with numbers than with ids."""
+    nodes = edges.select(F.explode(F.array(src, dst)).alias("id")).distinct().orderBy("id")
+    nodes = nodes.select("id", F.monotonically_increasing_id().alias("number")).checkpoint()
+    start = nodes.select(F.col("id").alias(src), F.col("number").alias("_src"))
+    end = nodes.select(F.col("id").alias(dst), F.col("number").alias("_dst"))
+    return nodes, edges.join(start, src).join(end, dst).select(F.col("_src").alias(src), F.col("_dst").alias(dst))
+
+
 def degrees(links: DataFrame) -> DataFrame:
     """Number of distinct neighbours of each node of the simple graph."""
     return both_directions(links).groupBy("node").agg(F.count(F.lit(1)).alias("degree"))
@@ -228,6 +239,7 @@ def friend_suggestions(links: DataFrame, k: int = 5, hub_degree: int = 256) -> D
       one task.
 
     The result is exact."""
+    nodes, links = numbered(links, "a", "b")
     # Each directed link with the degree of its far end, written once to the
     # checkpoint folder: every later step reads it instead of recomputing it.
     adj = both_directions(links).select(F.col("node").alias("u"), F.col("nbr").alias("w"))
@@ -261,8 +273,9 @@ def friend_suggestions(links: DataFrame, k: int = 5, hub_degree: int = 256) -> D
 
     # Candidates reached only through hubs, by hub-set class.
     classes = hub_sets.select(F.col("u").alias("v"), F.col("hubs").alias("sig"))
-    members = positions_within_groups(classes.withColumn("sig_key", F.array_join("sig", "\u0001")), "sig_key", "v")
-    class_hubs = classes.select("sig").distinct().withColumn("sig_key", F.array_join("sig", "\u0001"))
+    sig_key = F.array_join(F.col("sig").cast("array<string>"), ",")
+    members = positions_within_groups(classes.withColumn("sig_key", sig_key), "sig_key", "v")
+    class_hubs = classes.select("sig").distinct().withColumn("sig_key", sig_key)
     hub_in_class = class_hubs.select("sig_key", "sig", F.explode("sig").alias("h"))
     user_hub = hub_sets.select("u", "hubs", F.explode("hubs").alias("h"))
     reach = user_hub.join(hub_in_class, "h").select("u", "hubs", "sig_key", "sig").distinct()
@@ -292,6 +305,8 @@ def friend_suggestions(links: DataFrame, k: int = 5, hub_degree: int = 256) -> D
     ranked = top_k_per_group(
         candidates, ["u"], [F.col("mutual").desc(), F.col("v").asc()], k, ["v"]
     )
-    return ranked.select(
-        F.col("u").alias("user_id"), "rank", F.col("v").alias("suggested_id"), F.col("mutual").cast("long")
+    users = nodes.select(F.col("number").alias("u"), F.col("id").alias("user_id"))
+    suggested = nodes.select(F.col("number").alias("v"), F.col("id").alias("suggested_id"))
+    return ranked.join(users, "u").join(suggested, "v").select(
+        "user_id", "rank", "suggested_id", F.col("mutual").cast("long")
     )

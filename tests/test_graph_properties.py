@@ -1,7 +1,9 @@
 """Graph jobs on random small graphs against brute force."""
 
 from collections import Counter, defaultdict
+from pathlib import Path
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -75,3 +77,13 @@ def test_triangles_and_components_match_brute_force(spark, rows):
             component[n] = min(seen)
     got_cc = {r["user_id"]: r["component"] for r in connected_components(edges).collect()}
     assert got_cc == component
+
+
+@pytest.mark.parametrize("job", [lambda edges: friend_suggestions(undirected_edges(edges))])
+def test_long_ids_are_written_once(spark, job):
+    ids = [f"{i:03d}" + "x" * 5000 for i in range(200)]
+    edges = spark.createDataFrame([(ids[i], ids[j]) for i in range(200) for j in (i + 1, i + 7) if j < 200], "user_id string, friend_id string")
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = sum(f.stat().st_size for f in folder.rglob("part-*"))
+    assert {r.user_id for r in job(edges).collect()} == set(ids)
+    assert sum(f.stat().st_size for f in folder.rglob("part-*")) - before < 5 * sum(map(len, ids))
