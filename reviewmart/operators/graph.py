@@ -180,19 +180,14 @@ def pagerank(
     """Stationary PageRank of the directed graph of distinct, non-self edges.
 
     Rank mass of nodes without out-edges is spread evenly over all nodes, so
-    ranks sum to 1. Each iteration is one join of ranks with out-edges, which
-    adaptive execution can split for a node with very many, and one aggregation
-    by target. It ends when the L1 change falls below ``tol``. Ranks are checkpointed every iteration: each step's plan holds
+    ranks sum to 1. Each iteration is one join of ranks with the lists of
+    out-edges, and one aggregation by target, all by node numbers. It ends when the L1 change falls below ``tol``. Ranks are checkpointed every iteration: each step's plan holds
     the previous ranks twice (as senders and as the base of the new ranks), so
     an uncut plan would double in size every step."""
-    nodes = edges.select(F.explode(F.array(src, dst)).alias("node")).distinct()
-    links = (
-        edges.where(F.col(src) != F.col(dst))
-        .select(F.col(src).alias("s"), F.col(dst).alias("d"))
-        .distinct()
-        .checkpoint()
-    )
-    outdeg = links.groupBy("s").agg(F.count(F.lit(1)).alias("out"))
+    names, edges = numbered(edges, src, dst)
+    links = edges.where(F.col(src) != F.col(dst)).groupBy(F.col(src).alias("s")).agg(F.collect_set(dst).alias("to")).checkpoint()
+    outdeg = links.select("s", F.size("to").alias("out"))
+    nodes = names.select(F.col("number").alias("node"))
     nodes = nodes.join(outdeg, nodes["node"] == outdeg["s"], "left").select(
         "node", F.coalesce("out", F.lit(0)).alias("out")
     ).checkpoint()
@@ -204,7 +199,7 @@ def pagerank(
         sending = ranks.where(F.col("out") > 0).select(
             F.col("node").alias("s"), (F.col("rank") / F.col("out")).alias("c")
         )
-        share = links.join(sending, "s").groupBy("d").agg(F.sum("c").alias("inflow"))
+        share = links.join(sending, "s").select(F.explode("to").alias("d"), "c").groupBy("d").agg(F.sum("c").alias("inflow"))
         base = (1.0 - damping) / n + damping * dangling / n
         new = ranks.join(share, ranks["node"] == share["d"], "left").select(
             "node", "out", (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
@@ -216,7 +211,7 @@ def pagerank(
             F.coalesce(F.sum(F.when(F.col("out") == 0, F.col("rank"))), F.lit(0.0)),
         ).first()
         ranks = new.select("node", "out", "rank")
-    return ranks.select(F.col("node").alias("user_id"), "rank")
+    return names.join(ranks, names["number"] == ranks["node"]).select(F.col("id").alias("user_id"), "rank")
 
 
 def friend_suggestions(links: DataFrame, k: int = 5, hub_degree: int = 256) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from reviewmart.operators.graph import connected_components, friend_suggestions, triangle_counts, undirected_edges
+from reviewmart.operators.graph import connected_components, friend_suggestions, pagerank, triangle_counts, undirected_edges
 
 SETTINGS = settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
 
@@ -79,7 +79,7 @@ def test_triangles_and_components_match_brute_force(spark, rows):
     assert got_cc == component
 
 
-@pytest.mark.parametrize("job", [lambda edges: friend_suggestions(undirected_edges(edges))])
+@pytest.mark.parametrize("job", [lambda edges: friend_suggestions(undirected_edges(edges)), lambda edges: pagerank(edges, tol=1e-3)])
 def test_long_ids_are_written_once(spark, job):
     ids = [f"{i:03d}" + "x" * 5000 for i in range(200)]
     edges = spark.createDataFrame([(ids[i], ids[j]) for i in range(200) for j in (i + 1, i + 7) if j < 200], "user_id string, friend_id string")
