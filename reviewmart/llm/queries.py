@@ -83,7 +83,7 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     documents = _read(spark, source_dir, "documents", "doc_id", "text")
     labels = _read(spark, source_dir, "labels", "doc_id", "quality")
     usable = ~_held_out(1, 3)
-    model = fit_quality(labelled_sample(documents, labels, "quality", usable=usable), label_share(labels, "quality", usable=usable))
+    model = fit_quality(documents.where(usable), labels.where(usable), label_share(labels, "quality", usable=usable))
     return score_quality(documents, model).select(
         "doc_id", _held_out(1, 3).alias("held_out"), F.col("quality").alias("score"),
         (F.col("quality") >= 0.5).cast("int").alias("predicted"),
