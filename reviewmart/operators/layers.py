@@ -13,7 +13,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -64,8 +64,8 @@ class Layers:
     def add(self, table: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> int:
         """Write rows as a new layer; ``merge`` reduces them with those of folded layers.
         Returns the number of rows given. Nothing is added if there are none."""
-        path = self._write(table, rows)
-        given = size = self.spark.read.parquet(path).count()
+        path, given = self._write(table, rows)
+        size = given
         if not given:
             return 0
         kept = list(self.tables.get(table, []))
@@ -74,15 +74,15 @@ class Layers:
             folded.insert(0, kept.pop())
             size += folded[0][1]
         if len(folded) > 1:
-            path = self._write(table, merge(self._read(folded)))
-            size = self.spark.read.parquet(path).count()
+            path, size = self._write(table, merge(self._read(folded)))
         self.tables[table], self.changed = [*kept, (path, size)], True
         return given
 
-    def _write(self, table: str, rows: DataFrame) -> str:
-        path = f"{self.folder}/{table}/{uuid.uuid4().hex}"
-        rows.drop("_layer").write.parquet(path)
-        return path
+    def _write(self, table: str, rows: DataFrame) -> tuple[str, int]:
+        """Write a new layer. Returns its path and its number of rows, counted on the way."""
+        path, written = f"{self.folder}/{table}/{uuid.uuid4().hex}", Observation()
+        rows.drop("_layer").observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+        return path, written.get["rows"]
 
     def commit(self, note: str) -> None:
         """Make the changes visible, with a note that ``notes`` keeps."""

@@ -30,7 +30,8 @@ def refresh_review_tables(spark: SparkSession, folder: str, delivery: DataFrame,
     in one commit, so a merge that stopped part way is simply run again. Merging a
     delivery once more writes and changes nothing, whatever came in between."""
     state = Layers.open(spark, folder)
-    rows = delivery.select("review_id", "user_id", "business_id", "stars", "useful", "funny", "cool", "date")
+    # Facts, days and the count all need the delivery: it is read once.
+    rows = delivery.select("review_id", "user_id", "business_id", "stars", "useful", "funny", "cool", "date").checkpoint()
     offered = latest_versions(rows).checkpoint()
     layers = state.read("facts")
     stored = offered.limit(0) if layers is None else latest_versions(_having(layers, "review_id", offered))
@@ -63,7 +64,7 @@ def refresh_review_tables(spark: SparkSession, folder: str, delivery: DataFrame,
 
 def _having(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """Rows whose key is among the wanted ones, NULL included."""
-    keys = wanted.select(F.col(key).alias("_key")).distinct()
+    keys = wanted.select(F.col(key).alias("_key"))
     return rows.join(keys, F.col(key).eqNullSafe(F.col("_key")), "left_semi")
 
 
@@ -80,10 +81,11 @@ def _refresh_totals(state: Layers, changed: DataFrame) -> None:
     facts = _having(layers, "business_id", touched)
     if moved is not None:
         facts = facts.unionByName(_having(layers, "review_id", moved))
-    totals = _having(business_totals(latest_versions(facts)), "business_id", touched)
-    empty = touched.join(totals, touched["business_id"].eqNullSafe(totals["business_id"]), "left_anti")
-    empty = empty.withColumn("reviews", F.lit(0).cast("long"))
-    state.add("totals", totals.unionByName(empty, allowMissingColumns=True), newest("business_id"))
+    found = business_totals(latest_versions(facts))
+    # A business that has lost its last review gets a total of none.
+    totals = touched.join(found, touched["business_id"].eqNullSafe(found["business_id"]), "left")
+    totals = totals.drop(found["business_id"]).fillna(0, "reviews")
+    state.add("totals", totals, newest("business_id"))
 
 
 def stored_review_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

@@ -80,6 +80,29 @@ def test_stopped_merge_leaves_no_trace(spark, monkeypatch):
     assert_equal_to_rebuild(spark, folder, spark.createDataFrame(first + second, SCHEMA))
 
 
+def test_each_delivery_is_read_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    folder = tempfile.mkdtemp(prefix="refresh-")
+    first = [review("r1", 1), review("r2", 2), review("r2", 2), review(None, 3, None), review(None, 4)]
+    second = [review("r1", 5, "b2"), review(None, 2, "b2"), review("r3", None), review("r3", None)]
+    for name, some in {"first": first, "second": second}.items():
+        refresh.refresh_review_tables(spark, folder, spark.createDataFrame(some, SCHEMA).mapInArrow(counted, SCHEMA), name)
+    assert made.value == len(first + second)
+    assert_equal_to_rebuild(spark, folder, spark.createDataFrame(first + second, SCHEMA))
+
+
+def test_an_empty_layer_is_not_added(spark):
+    state = Layers.open(spark, tempfile.mkdtemp(prefix="layers-"))
+    assert state.add("numbers", spark.range(5).limit(0), lambda layers: layers) == 0
+    assert not state.tables and not state.changed
+
+
 def test_small_deliveries_write_little(spark):
     state = Layers.open(spark, tempfile.mkdtemp(prefix="layers-"))
     for i in range(40):
