friend_suggestions: shuffle each pair of users once

Symptom: The job shuffled far more than it read. Every pair of users with a shared friend was counted, scored and compared in both directions, and moved again in full for the ranking.
Evidence: For 20,998 listed friendships, 2,627,554 rows (25.9 MB) were shuffled. 18.1 MB of that came after the counting, when pairs were joined with hubs and ranked. Tasks took 30.6 s of CPU time.
Fix: A pair is counted and scored once, and mirrored just before the ranking. Each task keeps only the best five of a user before it shuffles them. Pairs are compared with hub candidates only if both users have hubs, and are no longer made distinct, as none comes twice.
Effect: at 1 GB of input CPU 926 -> 605 s, shuffle 2.83 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 1082 -> 348 MB; at 6 GB of input CPU 4380 -> 2270 s, shuffle 23.68 -> 10.10 GB, spill 2.79 -> 1.34 GB, read 0.70 -> 0.70 GB, longest task 52 -> 31 s, peak JVM execution memory of a task 1242 -> 1040 MB; with hot keys, at 1 GB of input CPU 918 -> 696 s, shuffle 3.00 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 1107 -> 336 MB.

@@ -242,12 +242,6 @@ def friend_suggestions(links: DataFrame, k: int = 5, hub_degree: int = 256) -> D
     adj = adj.join(deg.select(F.col("u").alias("w"), F.col("degree").alias("w_degree")), "w").checkpoint()
     linked = adj.select("u", F.col("w").alias("v"))
 
-    # Light wedges u - w - v with w of bounded degree.
-    light_adj = adj.where(F.col("w_degree") <= hub_degree).select("u", "w")
-    wedges = light_adj.join(light_adj.select(F.col("u").alias("v"), "w"), "w").where(F.col("u") != F.col("v"))
-    light = wedges.groupBy("u", "v").agg(F.count(F.lit(1)).alias("light"))
-    light = light.join(linked, ["u", "v"], "left_anti").checkpoint()
-
     # Each user's hubs as a sorted array (bounded by the number of hubs).
     hub_sets = (
         adj.where(F.col("w_degree") > hub_degree)
@@ -256,15 +250,26 @@ def friend_suggestions(links: DataFrame, k: int = 5, hub_degree: int = 256) -> D
         .checkpoint()
     )
 
+    # Light wedges u - w - v with w of bounded degree. Sharing is mutual, so each
+    # pair of users is counted and scored once, as u < v.
+    light_adj = adj.where(F.col("w_degree") <= hub_degree).select("u", "w")
+    wedges = light_adj.join(light_adj.select(F.col("u").alias("v"), "w"), "w").where(F.col("u") < F.col("v"))
+    light = wedges.groupBy("u", "v").agg(F.count(F.lit(1)).alias("light"))
+    light = light.join(linked.where(F.col("u") < F.col("v")), ["u", "v"], "left_anti")
+
     # Candidates reached through a light neighbour: exact total score.
-    scored_light = (
+    light = (
         light.join(hub_sets, "u", "left")
         .join(hub_sets.select(F.col("u").alias("v"), F.col("hubs").alias("v_hubs")), "v", "left")
         .select(
             "u", "v",
             (F.col("light") + F.coalesce(F.size(F.array_intersect("hubs", "v_hubs")), F.lit(0))).alias("mutual"),
+            (F.col("hubs").isNotNull() & F.col("v_hubs").isNotNull()).alias("both_have_hubs"),
         )
+        .checkpoint()
     )
+    ends = F.explode(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v"))))
+    light = light.select(ends.alias("_p"), "mutual", "both_have_hubs").select("_p.*", "mutual", "both_have_hubs")
 
     # Candidates reached only through hubs, by hub-set class.
     classes = hub_sets.select(F.col("u").alias("v"), F.col("hubs").alias("sig"))
@@ -275,11 +280,9 @@ def friend_suggestions(links: DataFrame, k: int = 5, hub_degree: int = 256) -> D
     user_hub = hub_sets.select("u", "hubs", F.explode("hubs").alias("h"))
     reach = user_hub.join(hub_in_class, "h").select("u", "hubs", "sig_key", "sig").distinct()
     # Members of a class that u must skip: itself, its neighbours and the
-    # candidates already scored through light neighbours.
-    skip = (
-        linked.unionByName(hub_sets.select("u", F.col("u").alias("v")))
-        .unionByName(light.select("u", "v"))
-        .distinct()
+    # candidates already scored through light neighbours. No pair is in two of these.
+    skip = linked.unionByName(hub_sets.select("u", F.col("u").alias("v"))).unionByName(
+        light.where("both_have_hubs").select("u", "v")
     )
     skipped = (
         skip.join(members.select("v", "sig_key"), "v")
@@ -296,9 +299,11 @@ def friend_suggestions(links: DataFrame, k: int = 5, hub_degree: int = 256) -> D
     )
     scored_hubs = picked.join(skip, ["u", "v"], "left_anti").select("u", "v", F.col("mutual").cast("long"))
 
-    candidates = scored_light.unionByName(scored_hubs)
+    # Each task keeps the best k it has of a user before they are shuffled. Slices
+    # of a user's candidates would leave it little to drop, so there is only one.
+    candidates = light.select("u", "v", "mutual").unionByName(scored_hubs)
     ranked = top_k_per_group(
-        candidates, ["u"], [F.col("mutual").desc(), F.col("v").asc()], k, ["v"]
+        candidates, ["u"], [F.col("mutual").desc(), F.col("v").asc()], k, ["v"], buckets=1
     )
     users = nodes.select(F.col("number").alias("u"), F.col("id").alias("user_id"))
     suggested = nodes.select(F.col("number").alias("v"), F.col("id").alias("suggested_id"))

@@ -48,6 +48,29 @@ def test_suggestions_match_brute_force(spark, rows, hub_degree):
     assert got == brute_suggestions(rows)
 
 
+@pytest.mark.parametrize("hub_degree", [1, 100])
+def test_suggestions_pass_over_missing_ids_and_repeats(spark, hub_degree):
+    rows = [("a", "b"), ("b", "a"), ("a", "b"), ("b", "c"), ("c", "c"), ("c", "d"), ("b", "d"), ("d", "e")]
+    odd = [("a", None), (None, "c"), (None, None)]
+    edges = spark.createDataFrame(rows + odd, "user_id string, friend_id string")
+    got = friend_suggestions(undirected_edges(edges), hub_degree=hub_degree).collect()
+    assert {(r["user_id"], r["rank"]): (r["suggested_id"], r["mutual"]) for r in got} == brute_suggestions(rows)
+
+
+def test_users_sharing_a_friend_are_kept_as_one_pair(spark, monkeypatch):
+    n, kept = 40, []
+    edges = spark.createDataFrame([("centre", f"n{i:02d}") for i in range(n)], "user_id string, friend_id string")
+    checkpoint = type(edges).checkpoint
+
+    def recorded(table):
+        kept.append(checkpoint(table))
+        return kept[-1]
+
+    monkeypatch.setattr(type(edges), "checkpoint", recorded)
+    assert friend_suggestions(undirected_edges(edges)).count() == 5 * n
+    assert max(table.count() for table in kept) == n * (n - 1) // 2
+
+
 @SETTINGS
 @given(edge_lists)
 def test_triangles_and_components_match_brute_force(spark, rows):
